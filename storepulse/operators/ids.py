@@ -48,17 +48,37 @@ def dense_ids(df: DataFrame, order: Sequence[Column], name: str = "new_id") -> D
     ).drop(_PID, _POS, "_sp_first", "_sp_offset")
 
 
-def rank_desc(df: DataFrame, value: str, name: str) -> DataFrame:
-    """Add ``name`` = 1 + the number of rows with a strictly greater non-NULL
-    ``value`` (ties share a rank, the next rank skips); NULL values get a NULL
-    rank.  Rows are first counted per distinct value, so the ordering pass
-    runs over distinct values only."""
-    counts = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_sp_c"))
-    keyed = _keyed(counts, [F.col(value).desc()])
-    offsets = _partition_offsets(keyed, F.col("_sp_c"))
-    within = Window.partitionBy(_PID).orderBy(_POS).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = (keyed.join(F.broadcast(offsets), _PID)
-             .select(F.col(value),
-                     (F.lit(1) + F.col("_sp_offset")
-                      + F.coalesce(F.sum("_sp_c").over(within), F.lit(0))).cast("int").alias(name)))
-    return df.join(ranks, value, "left").select(*df.columns, name)
+def rank_desc(df: DataFrame, ranks: dict[str, str]) -> DataFrame:
+    """For each ``value → name`` of ``ranks``, add ``name`` = 1 + the number of
+    rows with a strictly greater non-NULL ``value`` (ties share a rank, the
+    next rank skips); NULL values get a NULL rank.
+
+    Rows are first counted per (measure, distinct value), and one ordering
+    pass over those counts serves every measure at once.
+    """
+    measures = list(ranks)
+    entries = F.array(*[F.struct(F.lit(i).alias("_sp_m"),
+                                 F.col(v).cast("decimal(38,10)").alias("_sp_v"))
+                        for i, v in enumerate(measures)])
+    counts = (df.select(F.inline(entries)).where(F.col("_sp_v").isNotNull())
+              .groupBy("_sp_m", "_sp_v").agg(F.count(F.lit(1)).alias("_sp_c")))
+    keyed = _keyed(counts, [F.col("_sp_m").asc(), F.col("_sp_v").desc()])
+    sizes = keyed.groupBy(_PID, "_sp_m").agg(F.sum("_sp_c").alias("_sp_n"))
+    before = (Window.partitionBy("_sp_m").orderBy(_PID)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = sizes.select(_PID, "_sp_m",
+                           F.coalesce(F.sum("_sp_n").over(before), F.lit(0)).alias("_sp_offset"))
+    within = (Window.partitionBy(_PID, "_sp_m").orderBy(_POS)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    ranked = (keyed.join(F.broadcast(offsets), [_PID, "_sp_m"])
+              .select("_sp_m", "_sp_v",
+                      (F.lit(1) + F.col("_sp_offset")
+                       + F.coalesce(F.sum("_sp_c").over(within), F.lit(0))).cast("int").alias("_sp_r")))
+    out = df
+    for i, value in enumerate(measures):
+        r = ranked.where(F.col("_sp_m") == i).select(
+            F.col("_sp_v").alias(f"_sp_v{i}"), F.col("_sp_r").alias(ranks[value]))
+        out = out.join(r,
+                       F.col(value).cast("decimal(38,10)") == F.col(f"_sp_v{i}"), "left"
+                       ).drop(f"_sp_v{i}")
+    return out

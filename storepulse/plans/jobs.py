@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from storepulse.operators import demand as dm
 from storepulse.operators import enrich as en
 from storepulse.operators import inventory as inv
+from storepulse.operators import planning as pl
+from storepulse.operators import quality as qa
 from storepulse.operators import sla
 from storepulse.sources import Tables
 
@@ -243,3 +245,45 @@ def revenue_by_store_category(spark: SparkSession, root: str) -> DataFrame:
 def top_products_per_store(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return dm.top_products_per_store(t.order_items, t.delivery_orders)
+
+
+# --- constraints and table checks -------------------------------------------
+
+def check_primary_keys(spark: SparkSession, root: str) -> DataFrame:
+    return qa.check_primary_keys(_t(spark, root).all())
+
+
+def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    return qa.check_foreign_keys(_t(spark, root).all())
+
+
+def check_domains(spark: SparkSession, root: str) -> DataFrame:
+    return qa.check_domains(_t(spark, root).all())
+
+
+def check_widths(spark: SparkSession, root: str) -> DataFrame:
+    return qa.check_widths(_t(spark, root).all())
+
+
+def constraint_report(spark: SparkSession, root: str) -> DataFrame:
+    return qa.constraint_report(_t(spark, root).all())
+
+
+def table_counts(spark: SparkSession, root: str) -> DataFrame:
+    return qa.table_counts(_t(spark, root).all())
+
+
+# --- planning ---------------------------------------------------------------
+
+def assign_dense_ids(spark: SparkSession, root: str) -> DataFrame:
+    return pl.assign_dense_ids(_t(spark, root).inventory_stock)
+
+
+def restock_plan(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return pl.restock_plan(t.dark_stores, t.products, inv.demand_totals(t.order_items, t.delivery_orders))
+
+
+def weighted_basket_sample(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return pl.weighted_basket_sample(t.delivery_orders, t.products)
