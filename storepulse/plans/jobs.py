@@ -15,6 +15,7 @@ from storepulse.operators import inventory as inv
 from storepulse.operators import planning as pl
 from storepulse.operators import quality as qa
 from storepulse.operators import sla
+from storepulse.session import work_folder
 from storepulse.sources import Tables
 
 
@@ -287,3 +288,23 @@ def restock_plan(spark: SparkSession, root: str) -> DataFrame:
 def weighted_basket_sample(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return pl.weighted_basket_sample(t.delivery_orders, t.products)
+
+
+# --- table movement ---------------------------------------------------------
+
+def export_tables_csv(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    from storepulse.plans.loading import export_tables_csv as export
+
+    return export(_t(spark, root).all(), out_root or work_folder(spark, "csv-export"))
+
+
+def quarantine_bad_rows(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    from storepulse.plans.loading import quarantine_bad_rows as split
+
+    return split(_t(spark, root).all(), out_root or work_folder(spark, "quarantine"))
+
+
+def ops_reports_refresh(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    from storepulse.plans.refresh import ops_reports_refresh as refresh
+
+    return refresh(spark, root, out_root or work_folder(spark, "reports"))
