@@ -308,3 +308,63 @@ def ops_reports_refresh(spark: SparkSession, root: str, out_root: str | None = N
     from storepulse.plans.refresh import ops_reports_refresh as refresh
 
     return refresh(spark, root, out_root or work_folder(spark, "reports"))
+
+
+# --- estimates, samples and models ------------------------------------------
+
+def approx_delivery_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    from storepulse.operators.estimates import approx_delivery_percentiles as job
+
+    return job(_t(spark, root).delivery_orders)
+
+
+def approx_distinct_customers(spark: SparkSession, root: str) -> DataFrame:
+    from storepulse.operators.estimates import approx_distinct_customers as job
+
+    return job(_t(spark, root).delivery_orders)
+
+
+def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
+    from storepulse.operators.estimates import approx_top_products as job
+
+    return job(_t(spark, root).order_items)
+
+
+def sampled_breach_by_store(spark: SparkSession, root: str) -> DataFrame:
+    from storepulse.operators.estimates import sampled_breach_by_store as job
+
+    return job(_t(spark, root).delivery_orders)
+
+
+def stratified_order_sample(spark: SparkSession, root: str) -> DataFrame:
+    from storepulse.operators.estimates import stratified_order_sample as job
+
+    return job(_t(spark, root).delivery_orders)
+
+
+def estimate_store_effects(spark: SparkSession, root: str) -> DataFrame:
+    from storepulse.operators.models import estimate_store_effects as job
+
+    t = _t(spark, root)
+    return job(t.delivery_orders, t.dark_stores, t.weather_traffic_flags)
+
+
+def fit_delivery_delay_model(spark: SparkSession, root: str) -> DataFrame:
+    from storepulse.operators.models import fit_delivery_delay_model as job
+
+    t = _t(spark, root)
+    return job(t.delivery_orders, t.dark_stores, t.weather_traffic_flags, t.order_items)
+
+
+def breach_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    from storepulse.operators.models import breach_risk_model as job
+
+    t = _t(spark, root)
+    return job(t.delivery_orders, t.dark_stores, t.weather_traffic_flags, t.order_items)
+
+
+def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    from storepulse.operators.forecast import demand_forecast as job
+
+    t = _t(spark, root)
+    return job(t.order_items, t.delivery_orders)
