@@ -26,11 +26,18 @@ def approx_delivery_percentiles(orders: DataFrame, accuracy: int = 10_000) -> Da
 
 def approx_distinct_customers(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per store and order date: exact distinct orders and a HyperLogLog++
-    estimate of distinct customers (relative standard deviation ``rsd``)."""
-    return (orders.where(F.col("store_id").isNotNull())
-            .groupBy("store_id", order_date().alias("order_date"))
-            .agg(F.countDistinct("order_id").alias("orders"),
-                 F.approx_count_distinct("customer_id", rsd).alias("approx_customers")))
+    estimate of distinct customers (relative standard deviation ``rsd``).
+
+    The exact and the approximate count are separate aggregations joined on
+    the (store, date) key: in one aggregation the exact distinct count would
+    make Spark expand every row once per distinct aggregate.
+    """
+    scoped = orders.where(F.col("store_id").isNotNull()).withColumn("order_date", order_date())
+    exact = scoped.groupBy("store_id", "order_date").agg(F.countDistinct("order_id").alias("orders"))
+    sketch = scoped.groupBy("store_id", "order_date").agg(
+        F.approx_count_distinct("customer_id", rsd).alias("approx_customers"))
+    return exact.join(sketch, ["store_id", "order_date"]).select(
+        "store_id", "order_date", "orders", "approx_customers")
 
 
 def approx_top_products(items: DataFrame, share: float = 0.01) -> DataFrame:
