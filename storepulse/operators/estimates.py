@@ -44,16 +44,15 @@ def approx_top_products(items: DataFrame, share: float = 0.01) -> DataFrame:
     """Products on at least ``share`` of the order lines (non-NULL product),
     with their line counts, from one pass over the lines.
 
-    Lines are counted per product with map-side partial aggregation, so the
-    pass over the lines is the only scan; the threshold applies to the
-    per-product counts, whose number is bounded by the catalogue.
+    Lines are counted per product with map-side partial aggregation; the
+    total is a scalar subquery over those counts, which reuses the same
+    shuffle, so the lines are scanned once and no result passes through the
+    driver.
     """
     per_product = items.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
         F.count(F.lit(1)).alias("est_lines"))
-    total = F.sum("est_lines").over(Window.partitionBy())
-    return (per_product.withColumn("_n", total)
-            .where(F.col("est_lines") >= F.lit(share) * F.col("_n"))
-            .select("product_id", "est_lines"))
+    total = per_product.agg(F.sum("est_lines")).scalar()
+    return per_product.where(F.col("est_lines") >= F.lit(share) * total).select("product_id", "est_lines")
 
 
 def sampled_breach_by_store(orders: DataFrame, fraction: float = 0.1, seed: int = 42) -> DataFrame:

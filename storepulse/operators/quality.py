@@ -27,7 +27,7 @@ from storepulse.schemas import (
 _MONEY_LIMIT = Decimal(10) ** 8
 
 
-def _rows(df: DataFrame, table: str, rules: list[tuple[str, Column]]) -> DataFrame:
+def rule_counts(df: DataFrame, table: str, rules: list[tuple[str, Column]]) -> DataFrame:
     """One scan of ``df`` computing every rule's count, unpivoted to rows."""
     agg = df.agg(*[expr.cast("bigint").alias(f"_r{i}") for i, (_, expr) in enumerate(rules)])
     entries = F.array(*[F.struct(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
@@ -44,7 +44,7 @@ def primary_key_violations(df: DataFrame, table: str) -> DataFrame:
     """Rows that would have to go for the first column to be a key:
     NULL keys plus every repeat of a non-NULL key."""
     key = PRIMARY_KEYS[table]
-    return _rows(df, table, [("primary_key", F.count(F.lit(1)) - F.countDistinct(key))])
+    return rule_counts(df, table, [("primary_key", F.count(F.lit(1)) - F.countDistinct(key))])
 
 
 def check_primary_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -78,18 +78,12 @@ def check_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def domain_rules() -> list[tuple[str, Column]]:
-    hour = F.col("hour")
-    level = F.col("traffic_level")
-    return [
-        ("hour between 0 and 23", F.count_if(hour.isNotNull() & ~hour.between(0, 23))),
-        ("traffic_level in (low, medium, high)",
-         F.count_if(level.isNotNull() & ~level.isin(*TRAFFIC_LEVELS))),
-    ]
+    return [(rule, F.count_if(pred)) for rule, pred in domain_predicates()]
 
 
 def check_domains(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Condition rows whose hour or traffic level lies outside its domain."""
-    return _rows(tables["weather_traffic_flags"], "weather_traffic_flags", domain_rules())
+    return rule_counts(tables["weather_traffic_flags"], "weather_traffic_flags", domain_rules())
 
 
 def money_misfit(c: Column, dtype: T.DataType) -> Column:
@@ -104,20 +98,34 @@ def money_misfit(c: Column, dtype: T.DataType) -> Column:
     return c.isNotNull() & (too_big | too_fine)
 
 
-def width_rules(df: DataFrame, table: str) -> list[tuple[str, Column]]:
+def width_predicates(df: DataFrame, table: str) -> list[tuple[str, Column]]:
+    """Per declared width of ``table``: the rule text and a predicate that is
+    true for a row breaking it (NULL passes)."""
     rules: list[tuple[str, Column]] = []
     for t, column, width in TEXT_WIDTHS:
         if t == table:
-            rules.append((f"{column} length <= {width}",
-                          F.count_if(F.char_length(F.col(column)) > width)))
+            rules.append((f"{column} length <= {width}", F.char_length(F.col(column)) > width))
     types = {f.name: f.dataType for f in df.schema.fields}
     for t, column in MONEY_COLUMNS:
         if t == table:
-            rules.append((f"{column} fits numeric(10,2)",
-                          F.count_if(money_misfit(F.col(column), types[column]))))
+            rules.append((f"{column} fits numeric(10,2)", money_misfit(F.col(column), types[column])))
     return rules
 
 
+def domain_predicates() -> list[tuple[str, Column]]:
+    """The condition-table domain rules as (rule text, breaking predicate)."""
+    hour = F.col("hour")
+    level = F.col("traffic_level")
+    return [
+        ("hour between 0 and 23", hour.isNotNull() & ~hour.between(0, 23)),
+        ("traffic_level in (low, medium, high)", level.isNotNull() & ~level.isin(*TRAFFIC_LEVELS)),
+    ]
+
+
+def width_rules(df: DataFrame, table: str) -> list[tuple[str, Column]]:
+    return [(rule, F.count_if(pred)) for rule, pred in width_predicates(df, table)]
+
+
 def check_widths(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Text longer than its declared width and amounts that overflow
     numeric(10,2), per rule."""
@@ -125,7 +133,7 @@ def check_widths(tables: Mapping[str, DataFrame]) -> DataFrame:
     for table in TABLES:
         rules = width_rules(tables[table], table)
         if rules:
-            parts.append(_rows(tables[table], table, rules))
+            parts.append(rule_counts(tables[table], table, rules))
     return _union(parts)
 
 

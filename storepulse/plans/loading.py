@@ -89,7 +89,7 @@ def _first_violation(spark: SparkSession, table: str, new: DataFrame,
         checks.append(qa.check_domains({table: new}))
     rules = qa.width_rules(new, table)
     if rules:
-        checks.append(qa._rows(new, table, rules))
+        checks.append(qa.rule_counts(new, table, rules))
     for check in checks:
         for row in check.collect():
             if row["violations"] > 0:
@@ -173,13 +173,10 @@ def _rule_labels(df: DataFrame, table: str, tables: Mapping[str, DataFrame]) ->
                 .select(F.col(key).alias("_dup_key"), F.lit(True).alias("_dup")))
     labelled = df.join(repeated, F.col(key) == F.col("_dup_key"), "left").drop("_dup_key")
     key_rule = F.when(F.col(key).isNull() | F.col("_dup").isNotNull(), F.lit("primary_key"))
-    width = [F.when(expr_rule[1], F.lit(expr_rule[0])) for expr_rule in _row_width_rules(df, table)]
+    width = [F.when(pred, F.lit(rule)) for rule, pred in qa.width_predicates(df, table)]
     domain = []
     if table == "weather_traffic_flags":
-        hour, level = F.col("hour"), F.col("traffic_level")
-        domain = [F.when(hour.isNotNull() & ~hour.between(0, 23), F.lit("hour between 0 and 23")),
-                  F.when(level.isNotNull() & ~level.isin("low", "medium", "high"),
-                         F.lit("traffic_level in (low, medium, high)"))]
+        domain = [F.when(pred, F.lit(rule)) for rule, pred in qa.domain_predicates()]
     refs = []
     for i, (child, column, parent, parent_column) in enumerate(FOREIGN_KEYS):
         if child != table:
@@ -194,16 +191,6 @@ def _rule_labels(df: DataFrame, table: str, tables: Mapping[str, DataFrame]) ->
     return labelled.withColumn("_rule", rule).select(*df.columns, "_rule")
 
 
-def _row_width_rules(df: DataFrame, table: str):
-    from storepulse.schemas import MONEY_COLUMNS, TEXT_WIDTHS
-
-    types = {f.name: f.dataType for f in df.schema.fields}
-    rules = [(f"{c} length <= {n}", F.char_length(F.col(c)) > n) for t, c, n in TEXT_WIDTHS if t == table]
-    rules += [(f"{c} fits numeric(10,2)", qa.money_misfit(F.col(c), types[c]))
-              for t, c in MONEY_COLUMNS if t == table]
-    return rules
-
-
 def quarantine_bad_rows(tables: Mapping[str, DataFrame], out_root: str) -> DataFrame:
     """Split every table into clean rows (``out_root/clean/<table>``) and rows
     breaking a rule (``out_root/quarantine``, with table name, rule and the
