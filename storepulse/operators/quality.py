@@ -138,14 +138,26 @@ def check_widths(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def constraint_report(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Every key, reference, domain and width rule with its violations."""
-    parts = [
-        check_primary_keys(tables).withColumn("check", F.lit("primary_key")),
-        check_foreign_keys(tables).withColumn("check", F.lit("foreign_key")),
-        check_domains(tables).withColumn("check", F.lit("domain")),
-        check_widths(tables).withColumn("check", F.lit("width")),
-    ]
-    return _union(parts).select("check", "table_name", "rule", "violations")
+    """Every key, reference, domain and width rule with its violations.
+
+    The key, width and domain rules of a table are computed in one
+    aggregation over one scan of it; only the references need joins.
+    """
+    parts = []
+    for table in TABLES:
+        df = tables[table]
+        rules = [("primary_key", "primary_key",
+                  F.count(F.lit(1)) - F.countDistinct(PRIMARY_KEYS[table]))]
+        if table == "weather_traffic_flags":
+            rules += [("domain", rule, expr) for rule, expr in domain_rules()]
+        rules += [("width", rule, expr) for rule, expr in width_rules(df, table)]
+        agg = df.agg(*[expr.cast("bigint").alias(f"_r{i}") for i, (_, _, expr) in enumerate(rules)])
+        entries = F.array(*[F.struct(F.lit(check).alias("check"), F.lit(table).alias("table_name"),
+                                     F.lit(rule).alias("rule"), F.col(f"_r{i}").alias("violations"))
+                            for i, (check, rule, _) in enumerate(rules)])
+        parts.append(agg.select(F.inline(entries)))
+    parts.append(check_foreign_keys(tables).withColumn("check", F.lit("foreign_key")))
+    return _union([p.select("check", "table_name", "rule", "violations") for p in parts])
 
 
 def table_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
