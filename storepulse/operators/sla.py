@@ -286,3 +286,22 @@ def rider_cross_store_orders(orders: DataFrame, riders: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("order_rows"),
         F.countDistinct("rider_id").alias("riders"),
     )
+
+
+def breach_by_promise_length(orders: DataFrame) -> DataFrame:
+    """Late-delivery rate per promised window length in whole minutes
+    (promised − order time, rounded down), shortest first: are longer
+    promises kept more often?"""
+    window = F.floor(F.timestamp_diff("SECOND", F.col("order_time"), F.col("promised_delivery_time")) / 60)
+    return breach_rate(orders, [window.cast("bigint").alias("promise_minutes")]).orderBy(
+        F.col("promise_minutes").asc_nulls_last())
+
+
+def breach_by_rider_tenure(orders: DataFrame, riders: DataFrame) -> DataFrame:
+    """Late-delivery rate by the rider's tenure in whole months on the order
+    date (orders of riders with a known join date), shortest tenure first."""
+    joined = orders.select("rider_id", "order_time", "promised_delivery_time", "actual_delivery_time").join(
+        riders.where(F.col("join_date").isNotNull()).select("rider_id", "join_date"), "rider_id", "inner")
+    tenure = F.floor(F.months_between(order_date(), F.col("join_date"), roundOff=False)).cast("bigint")
+    return breach_rate(joined, [tenure.alias("tenure_months")]).orderBy(
+        F.col("tenure_months").asc_nulls_last())

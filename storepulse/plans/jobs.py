@@ -96,6 +96,15 @@ def rider_cross_store_orders(spark: SparkSession, root: str) -> DataFrame:
     return sla.rider_cross_store_orders(t.delivery_orders, t.riders)
 
 
+def breach_by_promise_length(spark: SparkSession, root: str) -> DataFrame:
+    return sla.breach_by_promise_length(_t(spark, root).delivery_orders)
+
+
+def breach_by_rider_tenure(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return sla.breach_by_rider_tenure(t.delivery_orders, t.riders)
+
+
 # --- stock against demand ---------------------------------------------------
 
 def supply_totals(spark: SparkSession, root: str) -> DataFrame:
