@@ -11,10 +11,6 @@ from pyspark.sql import types as T
 # Percentages are reported as exact decimals with two places.
 BREACH_RATE_TYPE = T.DecimalType(12, 2)
 
-# Load buckets of a store-hour by its order count: (upper bound, label).
-LOAD_BUCKETS: tuple[tuple[int, str], ...] = ((5, "Low (1-5)"), (12, "Medium (6-12)"))
-LOAD_BUCKET_TOP = "High (13+)"
-
 # Hours of the demand bands (orders by hour of day).
 PEAK_HOURS = (12, 13, 18, 19, 20, 21)
 SHOULDER_HOURS = (8, 9, 10, 11, 14, 15, 16, 17, 22)
@@ -76,13 +72,16 @@ def minutes_between(start: str | Column, end: str | Column) -> Column:
     return F.timestamp_diff("MICROSECOND", _c(start), _c(end)).cast("double") / F.lit(60_000_000.0)
 
 
-def load_bucket(concurrent: str | Column = "concurrent_orders") -> Column:
-    """Label of a store-hour by how many orders the store took in it."""
+def load_bucket(concurrent: str | Column = "concurrent_orders",
+                bounds: tuple[int, int] = (5, 12)) -> Column:
+    """Label of a store-hour by how many orders the store took in it:
+    ``Low (1-a)``, ``Medium (a+1-b)`` and ``High (b+1+)`` for bounds (a, b);
+    the default bounds give Low (1-5), Medium (6-12) and High (13+)."""
     n = _c(concurrent)
-    expr = None
-    for upper, label in LOAD_BUCKETS:
-        expr = F.when(n <= upper, label) if expr is None else expr.when(n <= upper, label)
-    return expr.otherwise(F.when(n.isNotNull(), F.lit(LOAD_BUCKET_TOP)))
+    low, high = bounds
+    return (F.when(n <= low, F.lit(f"Low (1-{low})"))
+            .when(n <= high, F.lit(f"Medium ({low + 1}-{high})"))
+            .when(n.isNotNull(), F.lit(f"High ({high + 1}+)")))
 
 
 def hour_band(hour: str | Column) -> Column:

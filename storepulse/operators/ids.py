@@ -37,17 +37,25 @@ def _partition_offsets(keyed: DataFrame, weight: Column) -> DataFrame:
                         F.coalesce(F.sum("_sp_n").over(before), F.lit(0)).alias("_sp_offset"))
 
 
-def dense_ids(df: DataFrame, order: Sequence[Column], name: str = "new_id") -> DataFrame:
-    """Add ``name`` = 1..N following ``order``, which should be a total order
-    (end it with a unique key) for the numbering to be reproducible."""
+def dense_ids(df: DataFrame, order: Sequence[Column], name: str = "new_id", start: int = 1) -> DataFrame:
+    """Add ``name`` = start, start+1, ... following ``order``, which should be
+    a total order (end it with a unique key) for the numbering to be
+    reproducible."""
     keyed = _keyed(df, order)
     offsets = _partition_offsets(keyed, F.lit(1))
     numbered = keyed.join(F.broadcast(offsets), _PID)
     return numbered.withColumn(
-        name, (F.col("_sp_offset") + F.col(_POS) - F.col("_sp_first") + 1).cast("bigint")
+        name, (F.col("_sp_offset") + F.col(_POS) - F.col("_sp_first") + start).cast("bigint")
     ).drop(_PID, _POS, "_sp_first", "_sp_offset")
 
 
+def assign_ids(df: DataFrame, order_by: Sequence[str | Column], name: str, start: int = 1) -> DataFrame:
+    """Dense surrogate keys ``start..`` in the order of ``order_by`` (columns
+    ascending, NULLs first, unless given as sort expressions)."""
+    order = [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order_by]
+    return dense_ids(df, order, name, start)
+
+
 def rank_desc(df: DataFrame, ranks: dict[str, str]) -> DataFrame:
     """For each ``value → name`` of ``ranks``, add ``name`` = 1 + the number of
     rows with a strictly greater non-NULL ``value`` (ties share a rank, the

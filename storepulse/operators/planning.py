@@ -94,42 +94,50 @@ def restock_plan(stores: DataFrame, products: DataFrame, demand: DataFrame,
                            F.concat(F.lit("B"), F.col("stock_id").cast("string")).alias("batch_id"))
 
 
+def weighted_sample(keys: DataFrame, key: str, items: DataFrame, item: str, weight: str,
+                    n: int, seed: int) -> DataFrame:
+    """For every distinct ``key`` of ``keys``, ``n`` draws with replacement
+    from ``items``, each item drawn in proportion to its integer ``weight``.
+
+    Draw i of a key is the first 8 hex digits of ``md5('seed:key:i')`` modulo
+    the total weight, mapped to the item whose cumulative-weight interval
+    (items in ascending ``item`` order) holds it.  The value depends only on
+    the key, the draw number and the seed — never on partitioning.  The
+    lookup is an equi-join on a coarse bucket of the draw value against the
+    items' intervals (about two rows per item, broadcast: the item table is
+    a catalogue-sized dimension), followed by the exact interval test.
+    """
+    weighted = items.select(F.col(item).alias("_item"), F.col(weight).cast("bigint").alias("_w"))
+    running = Window.orderBy("_item").rowsBetween(Window.unboundedPreceding, -1)
+    intervals = weighted.where(F.col("_w") > 0).withColumn(
+        "_lo", F.coalesce(F.sum("_w").over(running), F.lit(0)))
+    stats = weighted.agg(F.sum("_w").alias("total"), F.count(F.lit(1)).alias("k")).first()
+    total = int(stats["total"] or 0)
+    if total <= 0:
+        raise ValueError("no item has a positive weight")
+    width = max(1, -(-total // max(1, int(stats["k"]))))
+    buckets = intervals.select(
+        "_item", "_lo", "_w",
+        F.explode(F.sequence(F.floor(F.col("_lo") / width).cast("bigint"),
+                             F.floor((F.col("_lo") + F.col("_w") - 1) / width).cast("bigint")))
+        .alias("_bucket"))
+    draws = (keys.select(F.col(key)).distinct()
+             .select(F.col(key), F.explode(F.sequence(F.lit(1), F.lit(n))).alias("draw"))
+             .withColumn("_h", md5_draw(seed, F.col(key), F.col("draw"), F.lit(total)))
+             .withColumn("_bucket", F.floor(F.col("_h") / width).cast("bigint")))
+    return (draws.join(F.broadcast(buckets), "_bucket", "inner")
+            .where((F.col("_h") >= F.col("_lo")) & (F.col("_h") < F.col("_lo") + F.col("_w")))
+            .select(F.col(key), F.col("draw").cast("int").alias("draw"), F.col("_item").alias(item)))
+
+
 def weighted_basket_sample(orders: DataFrame, products: DataFrame, n: int = 3, seed: int = 42,
                            weights: Mapping[str, int] | None = None) -> DataFrame:
     """For every distinct order, ``n`` weighted draws with replacement from the
-    catalogue, each product weighing its category's weight.
-
-    Draw i of an order is ``md5('seed:order_id:i')`` modulo the total weight,
-    mapped to the product whose cumulative-weight interval holds it.  The value
-    depends only on the order id, the draw number and the seed.  The lookup
-    is an equi-join on a coarse bucket of the draw value against the
-    catalogue's intervals (at most about two rows per product), followed by the
-    exact interval test.
-    """
+    product catalogue, each product weighing its category's weight (exact
+    category text; any other category weighs 0)."""
     weights = dict(CATEGORY_WEIGHTS if weights is None else weights)
     weight_of = F.try_element_at(
         F.create_map(*[x for k, v in weights.items() for x in (F.lit(k), F.lit(v))]),
         F.col("category"))
-    catalogue = products.select("product_id", F.coalesce(weight_of, F.lit(0)).cast("bigint").alias("w"))
-    # The catalogue is a fixed-size dimension; its running total is a small
-    # ordered window over it.
-    running = Window.orderBy("product_id").rowsBetween(Window.unboundedPreceding, -1)
-    intervals = catalogue.where(F.col("w") > 0).withColumn(
-        "lo", F.coalesce(F.sum("w").over(running), F.lit(0)))
-    stats = catalogue.agg(F.sum("w").alias("total"), F.count(F.lit(1)).alias("k")).first()
-    total = int(stats["total"] or 0)
-    if total <= 0:
-        raise ValueError("the catalogue has no product with a positive weight")
-    bucket_width = max(1, -(-total // max(1, int(stats["k"]))))
-    buckets = intervals.select(
-        "product_id", "lo", "w",
-        F.explode(F.sequence(F.floor(F.col("lo") / bucket_width).cast("bigint"),
-                             F.floor((F.col("lo") + F.col("w") - 1) / bucket_width).cast("bigint")))
-        .alias("_bucket"))
-    draws = (orders.select("order_id").distinct()
-             .select("order_id", F.explode(F.sequence(F.lit(1), F.lit(n))).alias("draw"))
-             .withColumn("_h", md5_draw(seed, F.col("order_id"), F.col("draw"), F.lit(total)))
-             .withColumn("_bucket", F.floor(F.col("_h") / bucket_width).cast("bigint")))
-    return (draws.join(F.broadcast(buckets), "_bucket", "inner")
-            .where((F.col("_h") >= F.col("lo")) & (F.col("_h") < F.col("lo") + F.col("w")))
-            .select("order_id", F.col("draw").cast("int").alias("draw"), "product_id"))
+    catalogue = products.select("product_id", F.coalesce(weight_of, F.lit(0)).alias("weight"))
+    return weighted_sample(orders, "order_id", catalogue, "product_id", "weight", n, seed)

@@ -97,7 +97,7 @@ def store_hour_load(orders: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("concurrent_orders"))
 
 
-def orders_with_load(orders: DataFrame) -> DataFrame:
+def orders_with_load(orders: DataFrame, bounds: tuple[int, int] = (5, 12)) -> DataFrame:
     """Each order row with a store (repeats kept) plus ``concurrent_orders`` —
     the store's order rows in the same date and clock hour — and its
     ``load_bucket``.
@@ -118,27 +118,27 @@ def orders_with_load(orders: DataFrame) -> DataFrame:
     return keyed.join(load, ["store_id", "_d", "_h"], "inner").select(
         *ORDER_COLUMNS,
         F.col("concurrent_orders"),
-        load_bucket("concurrent_orders").alias("load_bucket"),
+        load_bucket("concurrent_orders", bounds).alias("load_bucket"),
     )
 
 
-def _bucketed_store_hours(orders: DataFrame) -> DataFrame:
+def _bucketed_store_hours(orders: DataFrame, bounds: tuple[int, int] = (5, 12)) -> DataFrame:
     """Store-hour counts of non-NULL stores with the hour's load bucket.
 
     The load of a store-hour is its own order count, so bucketing at
     store-hour level gives the same bucket every order row of it would get.
     """
     sh = store_hour_breaches(orders.where(F.col("store_id").isNotNull()))
-    return sh.withColumn("load_bucket", load_bucket(F.col("total_orders")))
+    return sh.withColumn("load_bucket", load_bucket(F.col("total_orders"), bounds))
 
 
-def breach_by_load(orders: DataFrame) -> DataFrame:
+def breach_by_load(orders: DataFrame, bounds: tuple[int, int] = (5, 12)) -> DataFrame:
     """Late-delivery rate per store-hour load bucket, worst first.
 
     A two-level aggregate: one scan of orders instead of the self-join of
     orders to their own hourly counts.
     """
-    return _worst_first(_rate_from_sums(_bucketed_store_hours(orders), ["load_bucket"]),
+    return _worst_first(_rate_from_sums(_bucketed_store_hours(orders, bounds), ["load_bucket"]),
                         "load_bucket")
 
 
