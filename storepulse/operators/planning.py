@@ -57,17 +57,16 @@ def restock_plan(stores: DataFrame, products: DataFrame, demand: DataFrame,
     batches = max(1, days // gap); units = max(5, floor(demand × cover / batches));
     batch i falls on start + i × gap and never after start + days.
 
-    The catalogue (a fixed-size dimension) is gathered into one array and
-    attached to every store row, then exploded: the store × catalogue grid is
-    the result itself, and no join enumerates pairs.
+    The catalogue (a fixed-size dimension) is gathered into one array, a
+    scalar subquery attached to every store row, and exploded: the
+    store × catalogue grid is the result itself, and no join enumerates pairs.
     """
     perishable_gap, other_gap = gaps
     catalogue = products.select(F.sort_array(F.collect_list(F.struct(
         F.col("product_id"),
         F.coalesce(F.col("shelf_life_days") <= PERISHABLE_DAYS, F.lit(False)).alias("perishable"),
     ))).alias("_catalogue"))
-    grid = (stores.select("store_id").join(F.broadcast(catalogue), how="cross")
-            .select("store_id", F.inline("_catalogue")))
+    grid = stores.select("store_id", F.inline(catalogue.scalar()))
     sold = demand.select("store_id", "product_id", F.col("total_sold"), F.lit(True).alias("_seen"))
     pairs = grid.join(sold, ["store_id", "product_id"], "left")
     units_wanted = (F.when(F.col("_seen").isNull(), F.lit(UNSEEN_DEMAND))
