@@ -42,11 +42,29 @@ def duckdb_views(root: str):
     return con
 
 
+_DUCK_TO_SPARK = {
+    "BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string", "DATE": "date",
+    "TIMESTAMP": "timestamp_ntz", "BOOLEAN": "boolean", "BIGINT[]": "array<bigint>",
+}
+
+
+def spark_type_of_duckdb(t: str) -> str:
+    """The Spark type name matching a DuckDB result column type."""
+    t = str(t)
+    if t.startswith("DECIMAL"):
+        return t.lower().replace(" ", "")
+    return _DUCK_TO_SPARK.get(t, t.lower())
+
+
 def compare_with_sql(df, con, sql: str, ordered: bool = False) -> str | None:
     """Return a description of the first difference, or None when equal."""
     rel = con.sql(sql)
     if [c.lower() for c in rel.columns] != [c.lower() for c in df.columns]:
         return f"columns differ: {df.columns} vs {rel.columns}"
+    want_types = [spark_type_of_duckdb(t) for t in rel.types]
+    have_types = [f.dataType.simpleString() for f in df.schema.fields]
+    if want_types != have_types:
+        return f"types differ: {have_types} vs {want_types}"
     expected = normalize_rows(rel.fetchall())
     actual = normalize_rows(df.collect())
     if ordered:
