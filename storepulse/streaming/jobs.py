@@ -12,7 +12,6 @@ from pyspark.sql import types as T
 
 from storepulse.functions import breach_counts, exact_pct, order_date
 from storepulse.operators.enrich import orders_with_conditions
-from storepulse.operators.feed import merge_orders
 from storepulse.schemas import SCHEMAS
 from storepulse.sources import versioned
 
@@ -141,18 +140,23 @@ def stream_orders_with_flags(spark: SparkSession, source: str, stores: DataFrame
 
 def stream_dedup_orders(spark: SparkSession, source: str, checkpoint: str, out_root: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """One current row per order from a feed with repeats and early copies:
-    every micro-batch is merged into the order table with the same winner
-    rule as a batch upsert, which is idempotent for a replayed batch."""
+    """One current row per order from a feed with repeats and early copies.
+
+    Each micro-batch is merged into the order table exactly as a batch
+    upsert (:func:`storepulse.plans.merge.upsert_orders`): its winning rows
+    are logged, so the cost of a batch grows with the batch, and a replayed
+    batch changes nothing because the winner rule is idempotent.
+    """
+    from storepulse.plans.merge import read_orders_table, upsert_orders
+
     orders = read_feed(spark, source, max_files_per_trigger=max_files_per_trigger)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        target = versioned.read_latest(batch.sparkSession, out_root, SCHEMAS["delivery_orders"])
-        versioned.replace(merge_orders(target, batch), out_root, note=f"batch {batch_id}")
+        upsert_orders(batch, out_root)
 
     _run(orders, checkpoint, sink, mode="append")
-    return _latest(spark, out_root, ", ".join(
-        f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS["delivery_orders"].fields))
+    table = read_orders_table(spark, out_root)
+    return table if table is not None else spark.createDataFrame([], SCHEMAS["delivery_orders"])
 
 
 def _batch_guarded_append(table_root: str) -> Callable[[DataFrame, int], None]:

@@ -139,7 +139,7 @@ def test_upsert_is_idempotent_and_order_free(spark, scratch):
     for batch in (a, b, b):
         upsert_orders(batch, r1)
     for batch in (b, a):
-        upsert_orders(batch, r2)
+        upsert_orders(batch, r2, compact_every=1)
     one, two = read_orders_table(spark, r1), read_orders_table(spark, r2)
     assert loading.same_rows(one, two)
     assert loading.same_rows(one, current_orders(feed))
