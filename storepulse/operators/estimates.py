@@ -11,7 +11,7 @@ from storepulse.functions import is_late, minutes_between, order_date
 from storepulse.operators.sla import ORDER_COLUMNS
 
 
-def approx_delivery_percentiles(orders: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_delivery_percentiles(orders: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Median, 90th and 99th percentile delivery minutes per store, each an
     actual delivery time whose rank is within 1/accuracy of the exact one
     (a mergeable quantile summary per store, built map-side)."""

@@ -191,29 +191,55 @@ def _rule_labels(df: DataFrame, table: str, tables: Mapping[str, DataFrame]) ->
     return labelled.withColumn("_rule", rule).select(*df.columns, "_rule")
 
 
+def _split_root(out_root: str, table: str) -> str:
+    return os.path.join(out_root, "split", table)
+
+
+def _split_part(spark: SparkSession, out_root: str, table: str, status: str) -> DataFrame:
+    entries = versioned.log(spark, _split_root(out_root, table))
+    path = versioned.data_path(_split_root(out_root, table), entries[-1]["version"])
+    schema = T.StructType(SCHEMAS[table].fields + [T.StructField("_rule", T.StringType()),
+                                                   T.StructField("_status", T.StringType())])
+    return spark.read.schema(schema).parquet(path).where(F.col("_status") == status).drop("_status")
+
+
+def read_clean(spark: SparkSession, out_root: str, table: str) -> DataFrame:
+    """The clean rows of ``table`` from the latest split under ``out_root``."""
+    return _split_part(spark, out_root, table, "clean").drop("_rule")
+
+
+def read_quarantine(spark: SparkSession, out_root: str) -> DataFrame:
+    """Every quarantined row: table name, the first rule it broke, and the row
+    as JSON."""
+    parts = []
+    for table in TABLES:
+        bad = _split_part(spark, out_root, table, "quarantine")
+        parts.append(bad.select(F.lit(table).alias("table_name"), F.col("_rule").alias("rule"),
+                                F.to_json(F.struct(*[F.col(f.name) for f in SCHEMAS[table].fields]))
+                                .alias("row_json")))
+    return versioned.union_all(parts)
+
+
 def quarantine_bad_rows(tables: Mapping[str, DataFrame], out_root: str) -> DataFrame:
-    """Split every table into clean rows (``out_root/clean/<table>``) and rows
-    breaking a rule (``out_root/quarantine``, with table name, rule and the
-    row as JSON).  Exact repeats collapse to one row first; references are
-    checked against the parent's input rows, so a row whose parent was
-    quarantined still passes.  Returns rows quarantined per table and rule.
-
-    Each table's labelled rows are checkpointed once, so the clean and the
-    quarantined output come from one evaluation of the checks.
+    """Split every table into clean rows and rows breaking a rule.
+
+    Exact repeats collapse to one row first; rules are checked in the order
+    key, width, domain, reference, and the first broken one is recorded;
+    references are checked against the parent's input rows, so a row whose
+    parent was quarantined still passes.  Each table is labelled in one
+    evaluation and written once, partitioned by status, as a committed
+    version of ``out_root/split/<table>``: :func:`read_clean` gives the clean
+    table and :func:`read_quarantine` the quarantine table, so no row is in
+    both.  Returns rows quarantined per table and rule.
     """
     spark = next(iter(tables.values())).sparkSession
-    from storepulse.session import checkpoint_root
-
-    checkpoint_root(spark)
-    bad_parts = []
     for table in TABLES:
-        labelled = _rule_labels(tables[table].distinct(), table, tables).checkpoint(eager=True)
-        clean = labelled.where(F.col("_rule").isNull()).drop("_rule")
-        versioned.replace(clean, os.path.join(out_root, "clean", table), source=table)
-        bad_parts.append(labelled.where(F.col("_rule").isNotNull()).select(
-            F.lit(table).alias("table_name"), F.col("_rule").alias("rule"),
-            F.to_json(F.struct(*[F.col(c) for c in tables[table].columns])).alias("row_json")))
-    quarantine_root = os.path.join(out_root, "quarantine")
-    versioned.replace(versioned.union_all(bad_parts), quarantine_root)
-    stored = versioned.read_latest(spark, quarantine_root)
-    return stored.groupBy("table_name", "rule").agg(F.count(F.lit(1)).alias("rows_quarantined"))
+        labelled = _rule_labels(tables[table].distinct(), table, tables).withColumn(
+            "_status", F.when(F.col("_rule").isNull(), "clean").otherwise("quarantine"))
+        root = _split_root(out_root, table)
+        version = versioned.new_version()
+        labelled.write.mode("errorifexists").partitionBy("_status").parquet(
+            versioned.data_path(root, version))
+        versioned.commit(spark, root, version, "replace", -1, note="split")
+    return read_quarantine(spark, out_root).groupBy("table_name", "rule").agg(
+        F.count(F.lit(1)).alias("rows_quarantined"))

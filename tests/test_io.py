@@ -123,8 +123,12 @@ def test_quarantine_first_rule_and_no_row_in_both(spark, scratch):
            for r in loading.quarantine_bad_rows(t, scratch).collect()}
     assert out[("weather_traffic_flags", "hour between 0 and 23")] == 1
     assert out[("weather_traffic_flags", "traffic_level in (low, medium, high)")] == 1
-    clean = versioned.read_latest(spark, os.path.join(scratch, "clean", "delivery_orders"))
+    clean = loading.read_clean(spark, scratch, "delivery_orders")
     assert clean.count() == 22
+    bad = loading.read_quarantine(spark, scratch)
+    for name in TABLES:
+        kept = loading.read_clean(spark, scratch, name)
+        assert kept.count() + bad.where(f"table_name = '{name}'").count() == t[name].distinct().count()
 
 
 def test_upsert_is_idempotent_and_order_free(spark, scratch):
