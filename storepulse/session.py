@@ -37,12 +37,16 @@ def build_session(master: str | None = None, app_name: str = "storepulse",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Raises when neither is set: a cluster must name a shared folder.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder);
+    when neither is set, a folder under the session's warehouse location,
+    which a cluster also places on shared storage.  The context's checkpoint
+    folder is pointed at it when unset, so ``DataFrame.checkpoint`` writes
+    there too.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for the job")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = warehouse.rstrip("/") + "/_storepulse_checkpoints"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root
