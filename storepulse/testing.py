@@ -79,5 +79,5 @@ def compare_with_sql(df, con, sql: str, ordered: bool = False) -> str | None:
         extra = list((ca - ce).elements())[:3]
         missing = list((ce - ca).elements())[:3]
         return (f"{len(actual)} vs {len(expected)} rows; only in job: {extra}; "
-                f"only in reference: {missing}")
+                f"only in the SQL result: {missing}")
     return None
