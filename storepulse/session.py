@@ -23,6 +23,22 @@ RECOMMENDED_CONF: dict[str, str] = {
 }
 
 
+# Starting points for a large cluster reading tens of terabytes: shuffle
+# partitions sized to roughly 256 MB each after adaptive coalescing, file
+# splits of 256 MB, skewed partitions split at five times the median, and the
+# RocksDB state store for streaming state that outgrows executor memory.
+CLUSTER_CONF: dict[str, str] = {
+    **RECOMMENDED_CONF,
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "storepulse",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the recommended settings."""
