@@ -45,11 +45,13 @@ def breach_counts(late: Column | None = None) -> list[Column]:
 def exact_pct(numerator: str | Column, denominator: str | Column,
               scale: int = 2, out_type: T.DecimalType = BREACH_RATE_TYPE) -> Column:
     """``100 × numerator / denominator`` in exact decimal arithmetic, rounded
-    half away from zero; NULL when the denominator is 0 or NULL."""
+    half away from zero; NULL when the denominator is 0 or NULL, and NULL
+    rather than a failed job when the value does not fit ``out_type``
+    (10^10 or more in absolute value for the default decimal(12,2))."""
     hundred = F.lit(Decimal("100.0"))
     ratio = F.try_divide(hundred * _c(numerator).cast(T.DecimalType(20, 0)),
                          F.nullif(_c(denominator), F.lit(0)).cast(T.DecimalType(20, 0)))
-    return F.round(ratio, scale).cast(out_type)
+    return F.round(ratio, scale).try_cast(out_type)
 
 
 def order_date(ts: str | Column = "order_time") -> Column:

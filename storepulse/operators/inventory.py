@@ -104,7 +104,7 @@ def store_mismatch(stock: DataFrame, items: DataFrame, orders: DataFrame) -> Dat
     return pairs.groupBy("store_id").agg(
         F.count(F.lit(1)).alias("pairs"),
         F.round(F.avg(_abs_mismatch(F.col("total_stocked"), F.col("total_sold"))), 2)
-        .cast(BREACH_RATE_TYPE).alias("avg_mismatch_pct"),
+        .try_cast(BREACH_RATE_TYPE).alias("avg_mismatch_pct"),
     )
 
 
@@ -120,7 +120,7 @@ def store_health(orders: DataFrame, stock: DataFrame, items: DataFrame) -> DataF
     penalty = F.round((F.col("breach_rate_pct") + F.col("avg_mismatch_pct")) / F.lit(Decimal(2)), 2)
     return (sla.join(inv, "store_id", "inner")
             .select("store_id", "breach_rate_pct", "avg_mismatch_pct",
-                    penalty.cast(BREACH_RATE_TYPE).alias("health_score_penalty"))
+                    penalty.try_cast(BREACH_RATE_TYPE).alias("health_score_penalty"))
             .orderBy(F.col("health_score_penalty").desc_nulls_first(), F.col("store_id").asc()))
 
 
