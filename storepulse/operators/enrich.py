@@ -120,6 +120,20 @@ SECONDS_PER_EXTRA_ORDER = 24
 STORE_EFFECT_RANGE = (-5.0, 8.0)
 
 
+def store_hour_conditions(orders: DataFrame, stores: DataFrame, flags: DataFrame) -> DataFrame:
+    """Per (store, date, hour) with orders — NULL store included — its order
+    count and every condition row of its zone at that hour (one row per flag
+    row; one row with NULL conditions when there is none).
+
+    Built from aggregates only, so it has store-hour size, not order size.
+    """
+    load = store_hour_load(orders)
+    zoned = load.join(stores.select("store_id", "zone"), "store_id", "left")
+    f = flags.select(F.col("zone"), F.col("date").alias("order_date"),
+                     F.col("hour").alias("order_hour"), "traffic_level", "weather")
+    return zoned.join(f, ["zone", "order_date", "order_hour"], "left")
+
+
 def expected_delivery(orders: DataFrame, stores: DataFrame, flags: DataFrame,
                       store_effects: DataFrame | None = None) -> DataFrame:
     """Per order row of :func:`orders_with_conditions`: the expected delivery
@@ -129,14 +143,22 @@ def expected_delivery(orders: DataFrame, stores: DataFrame, flags: DataFrame,
     where E is the store's own effect in minutes (from ``store_effects``,
     columns ``store_id, effect``; clipped to [−5, 8]; 0 when absent), T the
     traffic term, W the rain term and n the store's orders in that hour.
+
+    The hourly load and the zone's conditions are first combined per
+    store-hour (:func:`store_hour_conditions`), so the order rows are
+    shuffled once, to meet that table.
     """
-    cond = orders_with_conditions(orders, stores, flags)
-    load = store_hour_load(orders).select(
-        F.col("store_id").alias("_s"), F.col("order_date").alias("_d"),
-        F.col("order_hour").alias("_h"), "concurrent_orders")
-    joined = cond.join(load, F.col("store_id").eqNullSafe(F.col("_s"))
-                       & (F.col("order_date") == F.col("_d"))
-                       & (F.col("order_hour") == F.col("_h")), "left")
+    keyed = orders.select("order_id", "store_id", "order_time", "promised_delivery_time",
+                          order_date().alias("_d"), order_hour().alias("_h"))
+    cond = store_hour_conditions(orders, stores, flags).select(
+        F.col("store_id").alias("_s"), F.col("order_date").alias("_cd"),
+        F.col("order_hour").alias("_ch"), "concurrent_orders", "traffic_level", "weather")
+    joined = keyed.join(cond, F.col("store_id").eqNullSafe(F.col("_s"))
+                        & (F.col("_d") == F.col("_cd")) & (F.col("_h") == F.col("_ch")), "left")
+    joined = joined.withColumns({
+        "traffic_level": F.coalesce(F.col("traffic_level"), F.lit(DEFAULT_TRAFFIC)),
+        "weather": F.coalesce(F.col("weather"), F.lit(DEFAULT_WEATHER)),
+    })
     if store_effects is not None:
         eff = store_effects.select(F.col("store_id").alias("_es"), F.col("effect").alias("_effect"))
         joined = joined.join(eff, F.col("store_id") == F.col("_es"), "left")
