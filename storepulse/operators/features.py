@@ -35,16 +35,23 @@ def order_features(orders: DataFrame, stores: DataFrame, flags: DataFrame,
                    items: DataFrame) -> DataFrame:
     """Distinct order rows with features known at order time (never delivery
     times): store, hour, weekday, promise minutes, traffic index, rain,
-    store-hour load, load above 15, basket lines and units."""
-    base = orders.where(F.col("store_id").isNotNull()).distinct()
+    store-hour load, load above 15, basket lines and units.
+
+    Load and conditions are combined per store-hour first (aggregates only),
+    so the order rows meet them in one join and their baskets in another.
+    """
+    with_store = orders.where(F.col("store_id").isNotNull())
+    base = with_store.distinct()
     keyed = base.select("*", order_date().alias("order_date"), order_hour().alias("order_hour"))
-    load = store_hour_load(orders.where(F.col("store_id").isNotNull()))
+    per_hour = (store_hour_load(with_store)
+                .join(stores.select("store_id", "zone"), "store_id", "left")
+                .join(zone_hour_conditions(flags), ["zone", "order_date", "order_hour"], "left")
+                .select("store_id", "order_date", "order_hour", "concurrent_orders",
+                        "traffic_index", "rain"))
     baskets = items.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("basket_lines"),
         F.coalesce(F.sum("quantity"), F.lit(0)).alias("basket_units"))
-    joined = (keyed.join(stores.select("store_id", "zone"), "store_id", "left")
-              .join(zone_hour_conditions(flags), ["zone", "order_date", "order_hour"], "left")
-              .join(load, ["store_id", "order_date", "order_hour"], "left")
+    joined = (keyed.join(per_hour, ["store_id", "order_date", "order_hour"], "left")
               .join(baskets, "order_id", "left"))
     promise = F.timestamp_diff("SECOND", F.col("order_time"), F.col("promised_delivery_time")) / 60.0
     return joined.select(
