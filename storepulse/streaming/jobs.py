@@ -32,26 +32,68 @@ def _run(stream: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], No
     q.awaitTermination()
 
 
+_SEQ = "_sp_seq"
+COMPACT_EVERY = 16
+
+
+def _keyed_entries(spark: SparkSession, table_root: str) -> tuple[dict | None, list[dict]]:
+    entries = versioned.log(spark, table_root)
+    snapshot = None
+    for e in entries:
+        if e["kind"] == "snapshot":
+            snapshot = e
+    covered = snapshot["source"] if snapshot else ""
+    return snapshot, [e for e in entries if e["kind"] == "append" and e["source"] > covered]
+
+
+def read_keyed(spark: SparkSession, table_root: str, keys: list[str]) -> DataFrame | None:
+    """The latest row per key (NULL keys included) of a keyed update log."""
+    snapshot, logged = _keyed_entries(spark, table_root)
+    parts = []
+    if snapshot:
+        parts.append(spark.read.parquet(versioned.data_path(table_root, snapshot["version"]))
+                     .withColumn(_SEQ, F.lit(-1).cast("bigint")))
+    for e in logged:
+        parts.append(spark.read.parquet(versioned.data_path(table_root, e["version"]))
+                     .withColumn(_SEQ, F.lit(int(e["source"].split("-")[1])).cast("bigint")))
+    if not parts:
+        return None
+    rows = versioned.union_all(parts)
+    values = [c for c in rows.columns if c not in keys and c != _SEQ]
+    latest = rows.groupBy(*keys).agg(F.max(F.struct(F.col(_SEQ), *[F.col(c) for c in values])).alias("_w"))
+    return latest.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in values])
+
+
 def _upsert_by_key(table_root: str, keys: list[str]) -> Callable[[DataFrame, int], None]:
-    """A sink that replaces the rows of the keys in each batch (NULL-safe) and
-    keeps every other row; replaying a batch gives the same table."""
+    """A sink for running aggregates emitted in update mode: each micro-batch's
+    rows (full running values of the keys it touched) are appended once,
+    tagged with the batch id, and the table is the latest row per key.  A
+    replayed batch is recognised by its tag; the log is folded into a
+    snapshot every ``COMPACT_EVERY`` batches.  A batch costs its own size."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        current = versioned.read_latest(spark, table_root)
-        if current is None:
-            merged = batch
-        else:
-            cond = None
-            for k in keys:
-                c = current[k].eqNullSafe(batch[k])
-                cond = c if cond is None else cond & c
-            merged = current.join(batch, cond, "left_anti").unionByName(batch)
-        versioned.replace(merged, table_root, note=f"batch {batch_id}")
+        tag = f"batch-{batch_id:012d}"
+        snapshot, logged = _keyed_entries(spark, table_root)
+        if any(e["source"] == tag for e in logged) or (snapshot and snapshot["source"] >= tag):
+            return
+        version = versioned.new_version()
+        versioned.write_data(batch, table_root, version)
+        versioned.commit(spark, table_root, version, "append", -1, source=tag)
+        if len(logged) + 1 >= COMPACT_EVERY:
+            current = read_keyed(spark, table_root, keys)
+            snap = versioned.new_version()
+            versioned.write_data(current, table_root, snap)
+            versioned.commit(spark, table_root, snap, "snapshot", -1, source=tag)
 
     return sink
 
 
+def _keyed_or_empty(spark: SparkSession, table_root: str, keys: list[str], schema: str) -> DataFrame:
+    df = read_keyed(spark, table_root, keys)
+    return df if df is not None else spark.createDataFrame([], schema)
+
+
 def _latest(spark: SparkSession, table_root: str, schema: str) -> DataFrame:
     df = versioned.read_latest(spark, table_root)
     return df if df is not None else spark.createDataFrame([], schema)
@@ -72,8 +114,9 @@ def stream_store_hour_load(spark: SparkSession, source: str, checkpoint: str, ou
               .select("store_id", F.col("w.start").alias("window_start"),
                       F.col("w.end").alias("window_end"), "order_rows"))
     _run(counts, checkpoint, _upsert_by_key(out_root, ["store_id", "window_start"]))
-    return _latest(spark, out_root, "store_id bigint, window_start timestamp_ntz, "
-                                    "window_end timestamp_ntz, order_rows bigint")
+    return _keyed_or_empty(spark, out_root, ["store_id", "window_start"],
+                           "store_id bigint, window_start timestamp_ntz, "
+                           "window_end timestamp_ntz, order_rows bigint")
 
 
 def stream_breach_by_store(spark: SparkSession, source: str, checkpoint: str, out_root: str,
@@ -83,7 +126,8 @@ def stream_breach_by_store(spark: SparkSession, source: str, checkpoint: str, ou
     orders = read_feed(spark, source, max_files_per_trigger=max_files_per_trigger)
     counts = orders.groupBy("store_id").agg(*breach_counts())
     _run(counts, checkpoint, _upsert_by_key(out_root, ["store_id"]))
-    table = _latest(spark, out_root, "store_id bigint, total_orders bigint, breached_orders bigint")
+    table = _keyed_or_empty(spark, out_root, ["store_id"],
+                            "store_id bigint, total_orders bigint, breached_orders bigint")
     return table.withColumn("breach_rate_pct", exact_pct("breached_orders", "total_orders"))
 
 
@@ -110,7 +154,7 @@ def stream_breach_alerts(spark: SparkSession, source: str, checkpoint: str, out_
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         upsert(batch, batch_id)
-        current = versioned.read_latest(batch.sparkSession, counts_root)
+        current = read_keyed(batch.sparkSession, counts_root, ["store_id", "window_start"])
         alerts = current.where((F.col("order_rows") >= min_orders)
                                & (F.col("breached_orders") > F.lit(max_rate) * F.col("order_rows")))
         versioned.replace(alerts, alerts_root, note=f"batch {batch_id}")
