@@ -269,14 +269,16 @@ def _ingest_schema_ok(schema: T.StructType, declared: T.StructType) -> bool:
 
 
 def ingest_orders_stream(spark: SparkSession, source: str, checkpoint: str, out_root: str,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = 1000) -> DataFrame:
     """Continuously append order-feed files to a table, leaving out and
     recording files whose schema is not the declared one.
 
     The stream lists arriving files (names only, never their bytes); each
     micro-batch reads its matching files with the declared schema and appends
     them as one version tagged with the batch id, so a replayed batch is not
-    appended twice.  Rejected files go to ``out_root/rejected_files``.
+    appended twice.  Rejected files go to ``out_root/rejected_files``.  Each
+    file's schema is read from its footer on the driver, so a micro-batch
+    takes at most ``max_files_per_trigger`` files.
     """
     declared = SCHEMAS["delivery_orders"]
     listing = "path string, modificationTime timestamp, length bigint, content binary"
