@@ -133,3 +133,34 @@ def estimate_store_effects(orders: DataFrame, stores: DataFrame, flags: DataFram
     weighted = with_alpha.agg((F.sum(F.col("_alpha") * F.col("rows")) / F.sum("rows")).alias("a")).first()["a"]
     return with_alpha.select("store_id", "rows",
                              (F.col("_alpha") - F.lit(float(weighted or 0.0))).alias("effect_minutes"))
+
+
+def expected_breach_agreement(orders: DataFrame, stores: DataFrame, flags: DataFrame) -> DataFrame:
+    """How well the fixed delay terms plus each store's fitted effect explain
+    which orders break their promise, per store.
+
+    Store effects come from :func:`estimate_store_effects`; expected breaches
+    from :func:`storepulse.operators.enrich.expected_delivery` with those
+    effects.  Rows are the rows of that expectation (an order row per
+    matching condition row) that have an expectation and whose order
+    (id, store, order and promise time) has a delivered row; each is
+    compared with that delivery.  Per store: rows, expected and actual
+    breaches, rows where both agree, and the agreement share.
+    """
+    from storepulse.operators.enrich import expected_delivery
+
+    effects = estimate_store_effects(orders, stores, flags).select(
+        "store_id", F.col("effect_minutes").alias("effect"))
+    expected = expected_delivery(orders, stores, flags, effects).where(
+        F.col("expected_breach").isNotNull())
+    actual = orders.select("order_id", "store_id", "order_time", "promised_delivery_time",
+                           "actual_delivery_time").where(F.col("actual_delivery_time").isNotNull())
+    keys = ["order_id", "store_id", "order_time", "promised_delivery_time"]
+    scored = expected.join(actual.dropDuplicates(keys), keys, "inner").withColumn(
+        "_late", F.col("actual_delivery_time") > F.col("promised_delivery_time"))
+    return scored.groupBy("store_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("expected_breach")).alias("expected_breaches"),
+        F.count_if(F.col("_late")).alias("actual_breaches"),
+        F.count_if(F.col("expected_breach") == F.col("_late")).alias("agreeing_rows"),
+    ).withColumn("agreement_share", F.col("agreeing_rows").cast("double") / F.col("rows"))

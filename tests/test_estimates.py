@@ -170,3 +170,13 @@ def test_dense_ids_do_not_depend_on_partitioning(t):
     a = planning.assign_dense_ids(t.inventory_stock)
     b = planning.assign_dense_ids(t.inventory_stock.repartition(5, "product_id"))
     assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+def test_expected_breach_agreement_counts(t):
+    got = models.expected_breach_agreement(t.delivery_orders, t.dark_stores, t.weather_traffic_flags).collect()
+    assert got
+    for r in got:
+        assert 0 <= r.agreeing_rows <= r.rows
+        assert r.expected_breaches <= r.rows and r.actual_breaches <= r.rows
+        assert abs(r.agreement_share - r.agreeing_rows / r.rows) < 1e-12
+    assert sum(r.agreeing_rows for r in got) / sum(r.rows for r in got) > 0.8
