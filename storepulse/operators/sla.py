@@ -305,3 +305,39 @@ def breach_by_rider_tenure(orders: DataFrame, riders: DataFrame) -> DataFrame:
     tenure = F.floor(F.months_between(order_date(), F.col("join_date"), roundOff=False)).cast("bigint")
     return breach_rate(joined, [tenure.alias("tenure_months")]).orderBy(
         F.col("tenure_months").asc_nulls_last())
+
+
+def store_capacity_utilisation(orders: DataFrame, stores: DataFrame) -> DataFrame:
+    """Per store and week (weeks start on Monday): the busiest day's order rows
+    against the store's declared capacity, read as orders per day.
+
+    Columns: ``store_id``, ``week_start``, ``capacity``, ``active_days`` (days
+    with at least one order), ``total_orders``, ``peak_day_orders``,
+    ``days_over_capacity`` (days whose orders exceed the capacity) and
+    ``peak_utilisation_pct`` (100 × peak / capacity).  The last two are NULL
+    when the capacity is unknown, and the percentage also when it is 0.
+    Orders without a store or an order time are left out; a store id repeated
+    in the store table takes its largest capacity, and a store missing from it
+    keeps its weeks with a NULL capacity.  Ordered by store and week.
+
+    Orders collapse to store-days first (partial aggregation on the map side),
+    so the join to stores and the weekly aggregation run on at most
+    stores × days rows however the orders are skewed.
+    """
+    daily = orders.where(F.col("store_id").isNotNull() & F.col("order_time").isNotNull()).groupBy(
+        "store_id", order_date().alias("order_date")).agg(F.count(F.lit(1)).alias("day_orders"))
+    caps = stores.where(F.col("store_id").isNotNull()).groupBy("store_id").agg(
+        F.max("capacity").alias("capacity"))
+    over = (F.when(F.col("capacity").isNull(), F.lit(None))
+            .when(F.col("day_orders") > F.col("capacity"), F.lit(1)).otherwise(F.lit(0)))
+    weekly = daily.join(caps, "store_id", "left").groupBy(
+        "store_id", F.date_trunc("week", F.col("order_date")).cast("date").alias("week_start")
+    ).agg(
+        F.max("capacity").alias("capacity"),
+        F.count(F.lit(1)).alias("active_days"),
+        F.sum("day_orders").cast("bigint").alias("total_orders"),
+        F.max("day_orders").alias("peak_day_orders"),
+        F.sum(over).cast("bigint").alias("days_over_capacity"),
+    )
+    return weekly.withColumn(
+        "peak_utilisation_pct", exact_pct("peak_day_orders", "capacity")).orderBy("store_id", "week_start")

@@ -105,6 +105,11 @@ def breach_by_rider_tenure(spark: SparkSession, root: str) -> DataFrame:
     return sla.breach_by_rider_tenure(t.delivery_orders, t.riders)
 
 
+def store_capacity_utilisation(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return sla.store_capacity_utilisation(t.delivery_orders, t.dark_stores)
+
+
 # --- stock against demand ---------------------------------------------------
 
 def supply_totals(spark: SparkSession, root: str) -> DataFrame:

@@ -15,7 +15,7 @@ ORDERED = {
     "breach_by_store", "breach_by_rider", "breach_by_traffic", "breach_by_traffic_weather",
     "breach_by_load", "breach_by_load_traffic", "daily_breach_trend", "top_overstocked",
     "top_understocked", "store_health", "store_health_rank", "breach_by_promise_length",
-    "breach_by_rider_tenure",
+    "breach_by_rider_tenure", "store_capacity_utilisation",
 }
 
 DATASETS = ["sf0.01", "odd"]

@@ -76,3 +76,30 @@ def test_surplus_plus_sold_is_stocked(spark):
     t = tables(spark)
     m = inv.inventory_mismatch(t["inventory_stock"], t["order_items"], t["delivery_orders"], t["products"])
     assert all(r.surplus_units + r.total_sold == r.total_stocked for r in m.collect())
+
+
+def test_store_capacity_utilisation_weeks_and_odd_capacities(spark):
+    import datetime as dt
+
+    from storepulse.schemas import SCHEMAS
+
+    def order(oid, store, day, hour=10):
+        at = None if day is None else dt.datetime(2024, 1, day, hour)
+        return (oid, 1, store, None, at, at, at, D("1.00"))
+
+    # Saturday 6 and Sunday 7 January fall in the week of Monday 1 January.
+    days = [(1, 6)] * 4 + [(1, 7), (1, 8), (1, 8), (2, 8), (3, 8), (4, 9), (None, 8), (1, None)]
+    orders = spark.createDataFrame([order(i, s, d) for i, (s, d) in enumerate(days)],
+                                   SCHEMAS["delivery_orders"])
+    opened = dt.date(2023, 1, 1)
+    stores = spark.createDataFrame(
+        [(1, "A", "Z1", 2, opened), (1, "A", "Z1", 3, opened), (2, "A", "Z2", 0, opened),
+         (3, "A", "Z3", None, opened)], SCHEMAS["dark_stores"])
+    monday1, monday8 = dt.date(2024, 1, 1), dt.date(2024, 1, 8)
+    assert rows(sla.store_capacity_utilisation(orders, stores)) == [
+        (1, monday1, 3, 2, 5, 4, 1, D("133.33")),
+        (1, monday8, 3, 1, 2, 2, 0, D("66.67")),
+        (2, monday8, 0, 1, 1, 1, 1, None),
+        (3, monday8, None, 1, 1, 1, None, None),
+        (4, monday8, None, 1, 1, 1, None, None),
+    ]
