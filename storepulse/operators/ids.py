@@ -49,6 +49,19 @@ def dense_ids(df: DataFrame, order: Sequence[Column], name: str = "new_id", star
     ).drop(_PID, _POS, "_sp_first", "_sp_offset")
 
 
+def running_totals(df: DataFrame, order: Sequence[Column], weight: Column, name: str) -> DataFrame:
+    """Add ``name`` = the sum of ``weight`` over every row before this one in
+    ``order`` (0 for the first row).  ``order`` should be a total order.  Each
+    partition sums its own rows and adds the totals of the partitions before
+    it, so no task holds more than one range partition."""
+    keyed = _keyed(df, order)
+    offsets = _partition_offsets(keyed, weight)
+    before = Window.partitionBy(_PID).orderBy(_POS).rowsBetween(Window.unboundedPreceding, -1)
+    return keyed.join(F.broadcast(offsets), _PID).withColumn(
+        name, (F.col("_sp_offset") + F.coalesce(F.sum(weight).over(before), F.lit(0))).cast("bigint")
+    ).drop(_PID, _POS, "_sp_first", "_sp_offset")
+
+
 def assign_ids(df: DataFrame, order_by: Sequence[str | Column], name: str, start: int = 1) -> DataFrame:
     """Dense surrogate keys ``start..`` in the order of ``order_by`` (columns
     ascending, NULLs first, unless given as sort expressions)."""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from storepulse.functions import minutes_between
 from storepulse.operators import estimates as est
 from storepulse.operators import forecast as fc
+from storepulse.operators import ids
 from storepulse.operators import models
 from storepulse.operators import planning
 from storepulse.sources import Tables
@@ -180,3 +181,24 @@ def test_expected_breach_agreement_counts(t):
         assert r.expected_breaches <= r.rows and r.actual_breaches <= r.rows
         assert abs(r.agreement_share - r.agreeing_rows / r.rows) < 1e-12
     assert sum(r.agreeing_rows for r in got) / sum(r.rows for r in got) > 0.8
+
+
+def test_weighted_draws_same_for_large_item_tables(t):
+    # Weights derived from customer ids give a catalogue-independent item table
+    # with zero-weight rows mixed in.
+    items = t.customers.select(F.col("customer_id"), (F.col("customer_id") % 5).alias("w"))
+    small = planning.weighted_sample(t.delivery_orders, "order_id", items, "customer_id", "w", 2, 7)
+    large = planning.weighted_sample(t.delivery_orders, "order_id", items, "customer_id", "w", 2, 7,
+                                     broadcast_max_items=0)
+    assert small.count() == 2 * t.delivery_orders.select("order_id").distinct().count()
+    assert small.exceptAll(large).isEmpty() and large.exceptAll(small).isEmpty()
+
+
+def test_running_totals_match_prefix_sums(t):
+    items = t.customers.select("customer_id", (F.col("customer_id") % 5).alias("w"))
+    got = {r.customer_id: r.lo for r in ids.running_totals(
+        items.repartition(3), [F.col("customer_id").asc()], F.col("w"), "lo").collect()}
+    before = 0
+    for r in sorted(items.collect(), key=lambda r: r.customer_id):
+        assert got[r.customer_id] == before
+        before += r.w
