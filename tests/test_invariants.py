@@ -64,3 +64,18 @@ def test_conform_casts_to_declared_types(spark):
     assert [(f.name, f.dataType) for f in typed.schema.fields] == \
         [(f.name, f.dataType) for f in SCHEMAS["dark_stores"].fields]
     assert typed.first().capacity == 12
+
+
+def test_capacity_weeks_add_up_in_any_time_zone(spark, root):
+    t = Tables(spark, root)
+    weeks = jobs.store_capacity_utilisation(spark, root)
+    placed = t.delivery_orders.where(F.col("store_id").isNotNull() & F.col("order_time").isNotNull())
+    assert weeks.agg(F.sum("total_orders")).first()[0] == placed.count()
+    assert weeks.where(F.dayofweek("week_start") != 2).isEmpty()
+    before = weeks.collect()
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        assert jobs.store_capacity_utilisation(spark, root).collect() == before
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
