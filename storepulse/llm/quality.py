@@ -11,10 +11,10 @@ WINDOW = 8              # words of a repeated passage at least
 SYMBOLS = "#*$%&|<>"
 CORE = 0.75             # share of a group that the estimates rest on
 STEPS = 4               # of concentrating the estimates
-CUT = 60.0              # squared distance from which a document is rejected
+CUT = 40.0              # squared distance from which a document is rejected
 LEAST_GROUP = 50        # smaller groups are judged by their language's estimates
 # Transformed statistics, and the least spread that each is given: smaller deviations are no fault.
-FEATURES = {"f_length": 0.10, "f_capitals": 0.06, "f_marks": 0.05, "f_repeats": 0.10}
+FEATURES = {"f_length": 0.10, "f_capitals": 0.06, "f_marks": 0.05, "f_symbols": 0.05, "f_repeats": 0.10}
 _NAMES = list(FEATURES)
 
 
@@ -62,6 +62,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
                     (size("text") - size(F.regexp_replace("text", r"[^\p{L}\s]+", ""))).alias("marks"))
             .withColumns({"f_length": F.log(F.greatest("word_chars", F.lit(1)) / F.greatest("n_words", F.lit(1))),
                           "f_capitals": share(F.col("capitals")), "f_marks": share(F.col("marks")),
+                          "f_symbols": share(F.col("n_symbols")),
                           "f_repeats": F.sqrt(F.col("n_repeat_words") / F.greatest("n_words", F.lit(1)))})
             .drop("capitals", "marks"))
 

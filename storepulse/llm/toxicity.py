@@ -16,7 +16,7 @@ from storepulse.llm.common import stored, table
 
 LABELLED = 20_000     # labelled documents that the model is fitted on, at most
 TERMS = 20_000        # words that the model keeps, at most: those with the surest odds
-PRIOR = 500.0         # words of the Dirichlet prior, spread as in all labelled documents
+PRIOR = 0.01          # weight of the Dirichlet prior: this share of all labelled documents, as they are
 SURE = 4.0            # standard errors by which a word's log-odds differ from 0
 DRIFT = 0.35          # what a word without odds takes from a passage
 CUT = 0.3             # score from which a document counts as toxic
@@ -84,9 +84,10 @@ def fitted(labelled: DataFrame, limit: int = LABELLED) -> Model:
     if not bad or bad == everything:
         return Model({}, 0.0, -5.0)
     good = everything - bad
-    prior = F.lit(PRIOR) * F.col("all") / everything
+    prior = F.lit(PRIOR) * F.col("all")
     y1, y0 = F.col("bad") + prior, F.col("all") - F.col("bad") + prior
-    odds = F.log(y1 / (bad + PRIOR - y1)) - F.log(y0 / (good + PRIOR - y0))
+    extra = PRIOR * everything
+    odds = F.log(y1 / (bad + extra - y1)) - F.log(y0 / (good + extra - y0))
     terms = (counts.where("bad > 2").select("word", odds.alias("odds"), (odds / F.sqrt(1 / y1 + 1 / y0)).alias("z"))
              .where(F.col("z") > SURE).orderBy(F.desc("z"), "word").limit(TERMS).toPandas())
     model = Model(dict(zip(terms.word, terms.odds)))
