@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from storepulse.llm.common import stored, table
 from storepulse.llm.components import components
 
-COORDINATES = 16   # of a signature
-MATCHES = 6        # equal coordinates that make two documents a candidate pair
-LONG_LIST = 64     # documents in a posting list beyond which it is split by a further coordinate
+COORDINATES = 64   # of a signature
+TOGETHER = 4       # coordinates whose values make up one posting key
+MATCHES = 40       # equal coordinates that make two documents a candidate pair
 _MULTIPLIERS = np.random.default_rng(7).integers(1, 2**63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -40,7 +40,7 @@ def _signatures(docs: DataFrame, width: int) -> DataFrame:
             rows = []
             for doc, text in zip(batch.doc_id, batch.text):
                 s = shingles(text, width)
-                sig = [int(((s * m) >> np.uint64(33)).min()) for m in _MULTIPLIERS] if len(s) else []
+                sig = [int((s * m).min() >> np.uint64(33)) for m in _MULTIPLIERS] if len(s) else []
                 rows.append((doc, len(s), xxhash.xxh128_hexdigest(s.tobytes()), sig))
             yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "same", "sig"])
 
@@ -74,46 +74,38 @@ def _alike(percent: int):
     return ((F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent) & (same >= MATCHES))
 
 
+def _posts(sets: DataFrame, *more: str) -> DataFrame:
+    """The inverted index: every document under the values of each TOGETHER coordinates."""
+    return sets.select("doc_id", *more, F.explode(F.array(*[
+        F.xxhash64(F.lit(i), F.slice("sig", i + 1, TOGETHER)) for i in range(0, COORDINATES, TOGETHER)])).alias("key"))
+
+
+def _side(sets: DataFrame, s: str) -> DataFrame:
+    return sets.select(F.col("doc_id").alias(s), F.col("n_shingles").alias(f"n_{s}"), F.col("sig").alias(f"sig_{s}"))
+
+
 def _to_leaders(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of each document with the smallest one that shares four coordinates in a row:
-    joins large groups of copies with one link per member instead of all pairs."""
-    keyed = sets.select("doc_id", "n_shingles", "sig", F.explode(F.array(*[
-        F.xxhash64(F.lit(i), F.slice("sig", i + 1, 4)) for i in range(0, COORDINATES, 4)])).alias("key"))
-    leaders = keyed.groupBy("key").agg(
-        F.min(F.struct("doc_id", "n_shingles", "sig")).alias("l"), F.count("*").alias("n")).where("n > 1")
-    return (keyed.join(leaders.select("key", F.col("l.doc_id").alias("a"), F.col("l.n_shingles").alias("n_a"),
-                                      F.col("l.sig").alias("sig_a")), "key")
-            .withColumnsRenamed({"doc_id": "b", "n_shingles": "n_b", "sig": "sig_b"})
-            .where("a < b").where(_alike(percent)).select("a", "b").distinct())
+    """Pairs of each document with the smallest one of each of its posting lists: joins
+    large groups of copies with a few links per member instead of all pairs."""
+    posts = _posts(sets)
+    leaders = posts.groupBy("key").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1")
+    pairs = posts.join(leaders, "key").where("a < doc_id").select("a", F.col("doc_id").alias("b")).distinct()
+    return pairs.join(_side(sets, "b"), "b").join(_side(sets, "a"), "a").where(_alike(percent)).select("a", "b")
 
 
 def _between_groups(sets: DataFrame, percent: int) -> DataFrame:
     """Candidate pairs in different groups.
 
-    Two signatures with MATCHES equal coordinates have their first one among the first
-    COORDINATES - MATCHES + 1, so only that prefix is posted. A posting list of one group
-    has nothing to give. A long one is posted again under each next coordinate, where the
-    same bound holds for the second match, and so on.
-    """
-    found = None
-    posts = sets.withColumns({"key": F.lit(0).cast("long"), "last": F.lit(-1)})
-    for depth in range(1, MATCHES + 1):
-        at = F.explode(F.sequence(F.col("last") + 1, F.lit(COORDINATES - MATCHES + depth - 1)))
-        posts = (posts.where(F.col("last") < COORDINATES - MATCHES + depth - 1).withColumn("at", at)
-                 .withColumn("key", F.xxhash64("key", "at", F.get("sig", F.col("at"))))
-                 .drop("last").withColumnRenamed("at", "last"))
-        lists = (posts.groupBy("key").agg(F.count("*").alias("n"), F.min("group").alias("lo"),
-                                          F.max("group").alias("hi")).where("lo < hi").select("key", "n"))
-        posts = stored(posts.join(lists, "key"), "postings")
-        short = posts if depth == MATCHES else posts.where(F.col("n") <= LONG_LIST)
-        side = lambda s, short=short: short.select("key", F.col("doc_id").alias(s), F.col("n_shingles").alias(f"n_{s}"),
-                                                   F.col("sig").alias(f"sig_{s}"), F.col("group").alias(f"g_{s}"))
-        pairs = side("a").join(side("b"), "key").where("a < b and g_a <> g_b").where(_alike(percent)).select("a", "b")
-        found = pairs if found is None else found.unionByName(pairs)
-        posts = posts.where(F.col("n") > LONG_LIST).drop("n")
-        if posts.isEmpty():
-            break
-    return found.distinct()
+    Two signatures that differ in fewer coordinates than there are keys agree in a whole
+    key. A posting list of one group has nothing to give and is skipped, so that only the
+    others carry signatures into the join, which counts equal coordinates."""
+    posts = _posts(sets, "group")
+    lists = posts.groupBy("key").agg(F.min("group").alias("lo"), F.max("group").alias("hi")).where("lo < hi").select("key")
+    open_posts = stored(posts.join(lists, "key").join(sets.select("doc_id", "n_shingles", "sig"), "doc_id"), "postings")
+    side = lambda s: open_posts.select("key", F.col("doc_id").alias(s), F.col("n_shingles").alias(f"n_{s}"),
+                                       F.col("sig").alias(f"sig_{s}"), F.col("group").alias(f"g_{s}"))
+    return (side("a").join(side("b"), "key").where("a < b and g_a <> g_b").where(_alike(percent))
+            .select("a", "b").distinct())
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
