@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Callable, Iterator
+from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -15,10 +18,13 @@ from storepulse.llm.common import table
 
 CHUNK = 32_768      # characters of a long document that are encoded at once
 OVERLAP = 256       # characters that neighbouring chunks share at first
-REMEMBERED = 300_000
+REMEMBERED = 600_000   # pieces or words that a worker looks up instead of encoding them again
 _PIECE = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
 _ODD_SPACE = re.compile(r"[^\S \n]|[\x1c-\x1f\x85᠎​﻿]")
 
+_ODD_CASE = re.compile("[ΣİẞȺȾ]|<\\|")   # lower case depends on the place or length, or a special token may follow
+_STOP = re.compile(r"(?<=[a-zß-öø-ÿ])([.,]+)(?=\s|$)")
+
 
 def tokenizer(path: str):
     """The tokenizer in a .json file, single-threaded: Spark's tasks are the parallelism."""
@@ -98,11 +104,17 @@ class TokenCounter:
         return total + n - skip
 
 
+@lru_cache(maxsize=2)
+def _counter(path: str, chunk: int, overlap: int) -> TokenCounter:
+    """A worker's counter, kept for all its tasks."""
+    return TokenCounter(path, chunk, overlap)
+
+
 def counted(docs: DataFrame, path: str, chunk: int = CHUNK, overlap: int = OVERLAP) -> DataFrame:
     """doc_id, n_bytes and n_tokens of every whole text; a null text counts as empty.
     Rows stay one to one, repeated ones too; other columns are ignored."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counter = TokenCounter(path, chunk, overlap)
+        counter = _counter(path, chunk, overlap)
         for batch in batches:
             texts = batch.text.fillna("")
             yield pd.DataFrame({"doc_id": batch.doc_id, "n_bytes": [len(t.encode()) for t in texts],
@@ -111,21 +123,23 @@ def counted(docs: DataFrame, path: str, chunk: int = CHUNK, overlap: int = OVERL
     return docs.select("doc_id", "text").mapInPandas(count, "doc_id long, n_bytes long, n_tokens long")
 
 
+@lru_cache(maxsize=2)
 def word_ids(path: str) -> Callable[[str], bytes]:
-    """A function giving a text's ids as little-endian 4-byte numbers, for vocabularies that drop
-    white space: words are then encoded alone, and those that came before are looked up."""
+    """A function giving a text's ids as little-endian 4-byte numbers, for vocabularies that lower-case
+    and drop white space: words are then encoded alone, and those that came before are looked up.
+    A worker keeps it for all its tasks."""
     encoder, seen = tokenizer(path), {}
 
     def encode(text: str) -> bytes:
-        if _ODD_SPACE.search(text):
+        if _ODD_SPACE.search(text) or not is_normalized("NFC", text) or _ODD_CASE.search(text):
             return np.array(encoder.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        words = text.split()
+        words = _STOP.sub(r" \1", text.lower()).split()   # letters and stops are never merged
         new = [w for w in set(words) if w not in seen]
         if new:
             if len(seen) > REMEMBERED:
                 seen.clear()
                 new = list(set(words))
-            seen.update((w, np.array(e.ids, "<u4").tobytes())
+            seen.update((w, struct.pack(f"<{len(e)}I", *e.ids))
                         for w, e in zip(new, encoder.encode_batch_fast(new, add_special_tokens=False)))
         return b"".join(map(seen.__getitem__, words))
 
