@@ -24,9 +24,10 @@ def approx_delivery_percentiles(orders: DataFrame, accuracy: int = 1_000) -> Dat
         F.col("_q")[2].alias("p99_minutes"))
 
 
-def approx_distinct_customers(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per store and order date: exact distinct orders and a HyperLogLog++
-    estimate of distinct customers (relative standard deviation ``rsd``).
+def approx_distinct_customers(orders: DataFrame, bits: int = 14) -> DataFrame:
+    """Per store and order date: exact distinct orders and a HyperLogLog
+    estimate of distinct customers from sketches of 2^``bits`` registers, which
+    are exact for small groups.
 
     The exact and the approximate count are separate aggregations joined on
     the (store, date) key: in one aggregation the exact distinct count would
@@ -35,7 +36,7 @@ def approx_distinct_customers(orders: DataFrame, rsd: float = 0.01) -> DataFrame
     scoped = orders.where(F.col("store_id").isNotNull()).withColumn("order_date", order_date())
     exact = scoped.groupBy("store_id", "order_date").agg(F.countDistinct("order_id").alias("orders"))
     sketch = scoped.groupBy("store_id", "order_date").agg(
-        F.approx_count_distinct("customer_id", rsd).alias("approx_customers"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", bits)).alias("approx_customers"))
     return exact.join(sketch, ["store_id", "order_date"]).select(
         "store_id", "order_date", "orders", "approx_customers")
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storepulse.functions import (
@@ -161,6 +161,29 @@ def store_hours_with_flags(store_hours: DataFrame, stores: DataFrame, flags: Dat
                       ["zone", "order_date", "order_hour"], "inner")
 
 
+def promise_length_needed(orders: DataFrame, stores: DataFrame, flags: DataFrame,
+                          percent: int = 90) -> DataFrame:
+    """Per store and recorded traffic level, the shortest promise in whole minutes
+    that ``percent`` of the delivered orders would have kept.
+
+    Orders are counted per store-hour and minute before they meet the flags; a
+    delivery on the minute keeps the promise, one before the order keeps any."""
+    micros = F.timestamp_diff("MICROSECOND", F.col("order_time"), F.col("actual_delivery_time"))
+    minutes = F.greatest(F.ceil(micros / F.lit(60_000_000).cast("decimal(8,0)")), F.lit(0)).cast("bigint")
+    counts = (orders.where("store_id is not null and actual_delivery_time is not null")
+              .groupBy("store_id", F.to_date("order_time").alias("order_date"),
+                       F.hour("order_time").alias("order_hour"), minutes.alias("minutes"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    by_minute = (store_hours_with_flags(counts, stores, flags, "traffic_level")
+                 .groupBy("store_id", "traffic_level", "minutes").agg(F.sum("n").alias("n")))
+    level = Window.partitionBy("store_id", "traffic_level")
+    return (by_minute.withColumn("kept", F.sum("n").over(level.orderBy("minutes")))
+            .withColumn("delivered_orders", F.sum("n").over(level))
+            .where(F.col("kept") * 100 >= F.col("delivered_orders") * percent)
+            .groupBy("store_id", "traffic_level", "delivered_orders")
+            .agg(F.min("minutes").alias("promise_minutes")))
+
+
 def breach_by_traffic(orders: DataFrame, stores: DataFrame, flags: DataFrame) -> DataFrame:
     """Late-delivery rate per traffic level recorded in the store's zone at the
     order's date and hour, worst first.  Orders without a store or a matching
@@ -249,7 +272,7 @@ def delivery_time_stats(orders: DataFrame) -> DataFrame:
     agg = delivered.groupBy("store_id").agg(
         F.count(F.lit(1)).alias("delivered"),
         F.min("_us").alias("_min"),
-        F.sum("_us").alias("_sum"),
+        F.sum(F.col("_us").cast("decimal(38,0)")).alias("_sum"),
         F.max("_us").alias("_max"),
     )
     per_minute = F.lit(60_000_000.0)

@@ -34,6 +34,11 @@ def breach_by_traffic(spark: SparkSession, root: str) -> DataFrame:
     return sla.breach_by_traffic(t.delivery_orders, t.dark_stores, t.weather_traffic_flags)
 
 
+def promise_length_needed(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return sla.promise_length_needed(t.delivery_orders, t.dark_stores, t.weather_traffic_flags)
+
+
 def breach_by_load(spark: SparkSession, root: str) -> DataFrame:
     return sla.breach_by_load(_t(spark, root).delivery_orders)
 

@@ -57,7 +57,9 @@ def log(spark: SparkSession, table_root: str) -> list[dict]:
     """Committed versions of a table, oldest first (empty when none)."""
     try:
         rows = spark.read.schema(LOG_SCHEMA).json(os.path.join(table_root, "_log", "*")).collect()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
     return sorted((r.asDict() for r in rows), key=lambda r: r["version"])
 
