@@ -7,7 +7,7 @@ import datetime as dt
 from collections.abc import Mapping
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.functions import md5_draw
@@ -20,10 +20,6 @@ PERISHABLE_DAYS = 10
 # Demand assumed for a store-product pair with no sales record.
 UNSEEN_DEMAND = 30
 MIN_BATCH_UNITS = 5
-# Item tables with at most this many rows are broadcast to the draw lookup
-# and take their running weights from one window; larger ones are summed per
-# range partition and joined by a shuffle on the draw bucket.
-BROADCAST_MAX_ITEMS = 1_000_000
 
 # Integer draw weight of each product category (exact text match; any other
 # category, NULL included, weighs 0).
@@ -98,7 +94,7 @@ def restock_plan(stores: DataFrame, products: DataFrame, demand: DataFrame,
 
 
 def weighted_sample(keys: DataFrame, key: str, items: DataFrame, item: str, weight: str,
-                    n: int, seed: int, broadcast_max_items: int = BROADCAST_MAX_ITEMS) -> DataFrame:
+                    n: int, seed: int) -> DataFrame:
     """For every distinct ``key`` of ``keys``, ``n`` draws with replacement
     from ``items``, each item drawn in proportion to its integer ``weight``.
 
@@ -108,22 +104,14 @@ def weighted_sample(keys: DataFrame, key: str, items: DataFrame, item: str, weig
     the key, the draw number and the seed — never on partitioning.  The
     lookup is an equi-join on a coarse bucket of the draw value against the
     items' intervals (about two rows per item), followed by the exact
-    interval test.  The item count is measured first: up to
-    ``broadcast_max_items`` items the intervals are broadcast, beyond it they
-    are computed per range partition and joined by a shuffle.
+    interval test.  Running weights are summed per range partition.
     """
     weighted = items.select(F.col(item).alias("_item"), F.col(weight).cast("bigint").alias("_w"))
     stats = weighted.agg(F.sum("_w").alias("total"), F.count(F.lit(1)).alias("k")).first()
     total = int(stats["total"] or 0)
     if total <= 0:
         raise ValueError("no item has a positive weight")
-    small = int(stats["k"]) <= broadcast_max_items
-    positive = weighted.where(F.col("_w") > 0)
-    if small:
-        running = Window.orderBy("_item").rowsBetween(Window.unboundedPreceding, -1)
-        intervals = positive.withColumn("_lo", F.coalesce(F.sum("_w").over(running), F.lit(0)))
-    else:
-        intervals = running_totals(positive, [F.col("_item").asc()], F.col("_w"), "_lo")
+    intervals = running_totals(weighted.where(F.col("_w") > 0), [F.col("_item").asc()], F.col("_w"), "_lo")
     width = max(1, -(-total // max(1, int(stats["k"]))))
     buckets = intervals.select(
         "_item", "_lo", "_w",
@@ -134,8 +122,7 @@ def weighted_sample(keys: DataFrame, key: str, items: DataFrame, item: str, weig
              .select(F.col(key), F.explode(F.sequence(F.lit(1), F.lit(n))).alias("draw"))
              .withColumn("_h", md5_draw(seed, F.col(key), F.col("draw"), F.lit(total)))
              .withColumn("_bucket", F.floor(F.col("_h") / width).cast("bigint")))
-    lookup = F.broadcast(buckets) if small else buckets
-    return (draws.join(lookup, "_bucket", "inner")
+    return (draws.join(buckets, "_bucket", "inner")
             .where((F.col("_h") >= F.col("_lo")) & (F.col("_h") < F.col("_lo") + F.col("_w")))
             .select(F.col(key), F.col("draw").cast("int").alias("draw"), F.col("_item").alias(item)))
 

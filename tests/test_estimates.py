@@ -4,6 +4,9 @@ checked against brute-force answers on the regular test tables."""
 import hashlib
 import math
 import os
+from bisect import bisect_right
+from hashlib import md5
+from itertools import accumulate
 
 import numpy as np
 import pytest
@@ -183,15 +186,17 @@ def test_expected_breach_agreement_counts(t):
     assert sum(r.agreeing_rows for r in got) / sum(r.rows for r in got) > 0.8
 
 
-def test_weighted_draws_same_for_large_item_tables(t):
+def test_weighted_draws_match_plain_draws(t):
     # Weights derived from customer ids give a catalogue-independent item table
     # with zero-weight rows mixed in.
     items = t.customers.select(F.col("customer_id"), (F.col("customer_id") % 5).alias("w"))
-    small = planning.weighted_sample(t.delivery_orders, "order_id", items, "customer_id", "w", 2, 7)
-    large = planning.weighted_sample(t.delivery_orders, "order_id", items, "customer_id", "w", 2, 7,
-                                     broadcast_max_items=0)
-    assert small.count() == 2 * t.delivery_orders.select("order_id").distinct().count()
-    assert small.exceptAll(large).isEmpty() and large.exceptAll(small).isEmpty()
+    got = planning.weighted_sample(t.delivery_orders, "order_id", items, "customer_id", "w", 2, 7).collect()
+    rows = sorted((r.customer_id, r.w) for r in items.where("w > 0").collect())
+    upto = list(accumulate(w for _, w in rows))
+    orders = {r.order_id for r in t.delivery_orders.select("order_id").collect()}
+    draw = lambda o, i: int(md5(f"7:{o}:{i}".encode()).hexdigest()[:8], 16) % upto[-1]
+    assert sorted((r.order_id, r.draw, r.customer_id) for r in got) == sorted(
+        (o, i, rows[bisect_right(upto, draw(o, i))][0]) for o in orders for i in (1, 2))
 
 
 def test_running_totals_match_prefix_sums(t):
