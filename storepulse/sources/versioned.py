@@ -83,6 +83,20 @@ def read_appended(spark: SparkSession, table_root: str, schema: T.StructType) ->
     return spark.read.schema(schema).parquet(*paths)
 
 
+def last_per_source(entries: list[dict]) -> list[dict]:
+    """Of versions committed under the same source, only the last."""
+    return list({e["source"]: e for e in entries}.values())
+
+
+def read_batches(spark: SparkSession, table_root: str, schema: T.StructType) -> DataFrame:
+    """The union of every ``append`` version, where a source that was written
+    again counts once (empty when none)."""
+    entries = last_per_source([e for e in log(spark, table_root) if e["kind"] == "append"])
+    if not entries:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[data_path(table_root, e["version"]) for e in entries])
+
+
 def replace(df: DataFrame, table_root: str, source: str = "", note: str = "") -> int:
     """Commit ``df`` as the table's new current content; returns its rows."""
     spark = df.sparkSession

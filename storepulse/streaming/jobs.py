@@ -36,26 +36,42 @@ _SEQ = "_sp_seq"
 COMPACT_EVERY = 16
 
 
-def _keyed_entries(spark: SparkSession, table_root: str) -> tuple[dict | None, list[dict]]:
-    entries = versioned.log(spark, table_root)
+def _tag(batch: DataFrame, batch_id: int) -> str:
+    """Names a micro-batch by its query's own id, which lives in the checkpoint, and its
+    number: a replay has the tag of the first attempt, a new checkpoint has new tags."""
+    query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"{query}/{batch_id:012d}"
+
+
+def _require_same_query(entries: list[dict], tag: str, table_root: str) -> None:
+    """Running totals and joins go on from the state in one checkpoint."""
+    query = tag.split("/")[0]
+    if any(e["source"].split("/")[0] != query for e in entries):
+        raise ValueError(f"{table_root} holds the output of another checkpoint; "
+                         "go on with that checkpoint, or start with an empty output folder")
+
+
+def _keyed_entries(entries: list[dict]) -> tuple[dict | None, list[dict]]:
+    """The last snapshot and the batches after it, each as it was last written."""
     snapshot = None
     for e in entries:
         if e["kind"] == "snapshot":
             snapshot = e
     covered = snapshot["source"] if snapshot else ""
-    return snapshot, [e for e in entries if e["kind"] == "append" and e["source"] > covered]
+    return snapshot, versioned.last_per_source(
+        [e for e in entries if e["kind"] == "append" and e["source"] > covered])
 
 
 def read_keyed(spark: SparkSession, table_root: str, keys: list[str]) -> DataFrame | None:
     """The latest row per key (NULL keys included) of a keyed update log."""
-    snapshot, logged = _keyed_entries(spark, table_root)
+    snapshot, logged = _keyed_entries(versioned.log(spark, table_root))
     parts = []
     if snapshot:
         parts.append(spark.read.parquet(versioned.data_path(table_root, snapshot["version"]))
                      .withColumn(_SEQ, F.lit(-1).cast("bigint")))
     for e in logged:
         parts.append(spark.read.parquet(versioned.data_path(table_root, e["version"]))
-                     .withColumn(_SEQ, F.lit(int(e["source"].split("-")[1])).cast("bigint")))
+                     .withColumn(_SEQ, F.lit(int(e["source"].split("/")[1])).cast("bigint")))
     if not parts:
         return None
     rows = versioned.union_all(parts)
@@ -67,16 +83,17 @@ def read_keyed(spark: SparkSession, table_root: str, keys: list[str]) -> DataFra
 def _upsert_by_key(table_root: str, keys: list[str]) -> Callable[[DataFrame, int], None]:
     """A sink for running aggregates emitted in update mode: each micro-batch's
     rows (full running values of the keys it touched) are appended once,
-    tagged with the batch id, and the table is the latest row per key.  A
-    replayed batch is recognised by its tag; the log is folded into a
-    snapshot every ``COMPACT_EVERY`` batches.  A batch costs its own size."""
+    and the table is the latest row per key.  A replayed batch is run and
+    written again, since its state must be committed; readers take its last
+    version.  The log is folded into a snapshot every ``COMPACT_EVERY``
+    batches.  A batch costs its own size."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        tag = f"batch-{batch_id:012d}"
-        snapshot, logged = _keyed_entries(spark, table_root)
-        if any(e["source"] == tag for e in logged) or (snapshot and snapshot["source"] >= tag):
-            return
+        tag = _tag(batch, batch_id)
+        entries = versioned.log(spark, table_root)
+        _require_same_query(entries, tag, table_root)
+        _, logged = _keyed_entries(entries)
         version = versioned.new_version()
         versioned.write_data(batch, table_root, version)
         versioned.commit(spark, table_root, version, "append", -1, source=tag)
@@ -94,11 +111,6 @@ def _keyed_or_empty(spark: SparkSession, table_root: str, keys: list[str], schem
     return df if df is not None else spark.createDataFrame([], schema)
 
 
-def _latest(spark: SparkSession, table_root: str, schema: str) -> DataFrame:
-    df = versioned.read_latest(spark, table_root)
-    return df if df is not None else spark.createDataFrame([], schema)
-
-
 def stream_store_hour_load(spark: SparkSession, source: str, checkpoint: str, out_root: str,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Order rows per store in one-hour windows of order time.
@@ -137,10 +149,9 @@ def stream_breach_alerts(spark: SparkSession, source: str, checkpoint: str, out_
     """Store-hours where more than ``max_rate`` of at least ``min_orders``
     order rows broke their promise.
 
-    Hourly counts are kept up to date in ``out_root/counts``; after every
-    micro-batch the alert table ``out_root/alerts`` is re-derived from them,
-    so an alert appears once its hour qualifies and is withdrawn if later
-    rows bring the hour back under the limit.
+    Every micro-batch appends the counts of the store-hours it touched. The
+    alerts are the hours whose latest counts qualify, so an alert appears once
+    its hour does and is withdrawn if later rows bring it back under the limit.
     """
     orders = read_feed(spark, source, max_files_per_trigger=max_files_per_trigger)
     counts = (orders.where(F.col("store_id").isNotNull())
@@ -148,20 +159,12 @@ def stream_breach_alerts(spark: SparkSession, source: str, checkpoint: str, out_
               .agg(*breach_counts())
               .select("store_id", F.col("w.start").alias("window_start"),
                       F.col("total_orders").alias("order_rows"), "breached_orders"))
-    counts_root = os.path.join(out_root, "counts")
-    alerts_root = os.path.join(out_root, "alerts")
-    upsert = _upsert_by_key(counts_root, ["store_id", "window_start"])
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch, batch_id)
-        current = read_keyed(batch.sparkSession, counts_root, ["store_id", "window_start"])
-        alerts = current.where((F.col("order_rows") >= min_orders)
-                               & (F.col("breached_orders") > F.lit(max_rate) * F.col("order_rows")))
-        versioned.replace(alerts, alerts_root, note=f"batch {batch_id}")
-
-    _run(counts, checkpoint, sink)
-    return _latest(spark, alerts_root, "store_id bigint, window_start timestamp_ntz, "
-                                       "order_rows bigint, breached_orders bigint")
+    _run(counts, checkpoint, _upsert_by_key(out_root, ["store_id", "window_start"]))
+    current = _keyed_or_empty(spark, out_root, ["store_id", "window_start"],
+                              "store_id bigint, window_start timestamp_ntz, "
+                              "order_rows bigint, breached_orders bigint")
+    return current.where((F.col("order_rows") >= min_orders)
+                         & (F.col("breached_orders") > F.lit(max_rate) * F.col("order_rows")))
 
 
 def stream_orders_with_flags(spark: SparkSession, source: str, stores: DataFrame, flags: DataFrame,
@@ -203,21 +206,14 @@ def stream_dedup_orders(spark: SparkSession, source: str, checkpoint: str, out_r
     return table if table is not None else spark.createDataFrame([], SCHEMAS["delivery_orders"])
 
 
-def _batch_guarded_append(table_root: str) -> Callable[[DataFrame, int], None]:
-    """A sink appending each micro-batch once: a batch already committed under
-    its id is skipped when replayed."""
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        tag = f"batch-{batch_id:012d}"
-        if any(e["source"] == tag for e in versioned.log(spark, table_root)):
-            return
-        version = versioned.new_version()
-        versioned.write_data(batch, table_root, version)
-        rows = spark.read.parquet(versioned.data_path(table_root, version)).count()
-        versioned.commit(spark, table_root, version, "append", rows, source=tag)
-
-    return sink
+def _append_batch(batch: DataFrame, table_root: str, tag: str) -> None:
+    """Append a micro-batch; one that is replayed is written again, and
+    :func:`storepulse.sources.versioned.read_batches` takes its last version."""
+    spark = batch.sparkSession
+    version = versioned.new_version()
+    versioned.write_data(batch, table_root, version)
+    rows = spark.read.schema(batch.schema).parquet(versioned.data_path(table_root, version)).count()
+    versioned.commit(spark, table_root, version, "append", rows, source=tag)
 
 
 def stream_daily_stock_flow(spark: SparkSession, stock_source: str, items_source: str,
@@ -245,18 +241,19 @@ def stream_daily_stock_flow(spark: SparkSession, stock_source: str, items_source
     events = sales.unionByName(restocks).where(
         F.col("store_id").isNotNull() & F.col("product_id").isNotNull())
     deltas_root = os.path.join(out_root, "deltas")
-    append = _batch_guarded_append(deltas_root)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        tag = _tag(batch, batch_id)
+        _require_same_query(versioned.log(batch.sparkSession, deltas_root), tag, deltas_root)
         summed = batch.groupBy("store_id", "product_id", "day").agg(
             F.sum("stocked").alias("stocked"), F.sum("sold").alias("sold"))
-        append(summed, batch_id)
+        _append_batch(summed, deltas_root, tag)
 
     _run(events, checkpoint, sink, mode="append")
     schema = T.StructType([T.StructField("store_id", T.LongType()), T.StructField("product_id", T.LongType()),
                            T.StructField("day", T.DateType()), T.StructField("stocked", T.LongType()),
                            T.StructField("sold", T.LongType())])
-    deltas = versioned.read_appended(spark, deltas_root, schema)
+    deltas = versioned.read_batches(spark, deltas_root, schema)
     return deltas.groupBy("store_id", "product_id", "day").agg(
         F.coalesce(F.sum("stocked"), F.lit(0)).cast("bigint").alias("stocked"),
         F.coalesce(F.sum("sold"), F.lit(0)).cast("bigint").alias("sold"))
@@ -275,8 +272,8 @@ def ingest_orders_stream(spark: SparkSession, source: str, checkpoint: str, out_
 
     The stream lists arriving files (names only, never their bytes); each
     micro-batch reads its matching files with the declared schema and appends
-    them as one version tagged with the batch id, so a replayed batch is not
-    appended twice.  Rejected files go to ``out_root/rejected_files``.  Each
+    them as one version, of which a replay counts once.  A new checkpoint on
+    the same table appends every file of ``source`` that it finds.  Rejected files go to ``out_root/rejected_files``.  Each
     file's schema is read from its footer on the driver, so a micro-batch
     takes at most ``max_files_per_trigger`` files.
     """
@@ -292,31 +289,24 @@ def ingest_orders_stream(spark: SparkSession, source: str, checkpoint: str, out_
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        tag = f"batch-{batch_id:012d}"
-        if any(e["source"] == tag for e in versioned.log(session, table_root)):
-            return
+        tag = _tag(batch, batch_id)
         paths = [r["path"] for r in batch.collect()]
         good = [p for p in paths if _ingest_schema_ok(session.read.parquet(p).schema, declared)]
         bad = [p for p in paths if p not in good]
         if bad:
             rejected = session.createDataFrame([(p, batch_id) for p in bad], "path string, batch_id bigint")
-            version = versioned.new_version()
-            versioned.write_data(rejected, rejected_root, version)
-            versioned.commit(session, rejected_root, version, "append", len(bad), source=tag)
+            _append_batch(rejected, rejected_root, tag)
         rows = session.read.schema(declared).parquet(*good) if good else session.createDataFrame([], declared)
-        version = versioned.new_version()
-        versioned.write_data(rows, table_root, version)
-        n = session.read.parquet(versioned.data_path(table_root, version)).count()
-        versioned.commit(session, table_root, version, "append", n, source=tag)
+        _append_batch(rows, table_root, tag)
 
     _run(files, checkpoint, sink, mode="append")
-    return versioned.read_appended(spark, table_root, declared)
+    return versioned.read_batches(spark, table_root, declared)
 
 
 def rejected_files(spark: SparkSession, out_root: str) -> DataFrame:
     """Files left out by :func:`ingest_orders_stream` and the batch that saw them."""
-    return versioned.read_appended(spark, os.path.join(out_root, "rejected_files"),
-                                   T.StructType([T.StructField("path", T.StringType()),
-                                                 T.StructField("batch_id", T.LongType())]))
+    return versioned.read_batches(spark, os.path.join(out_root, "rejected_files"),
+                                  T.StructType([T.StructField("path", T.StringType()),
+                                                T.StructField("batch_id", T.LongType())]))
 
 
