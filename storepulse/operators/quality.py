@@ -89,6 +89,10 @@ def check_domains(tables: Mapping[str, DataFrame]) -> DataFrame:
 def money_misfit(c: Column, dtype: T.DataType) -> Column:
     """True when a non-NULL amount does not fit numeric(10,2): absolute value
     of 10^8 or more, or more than two decimal places."""
+    if isinstance(dtype, T.StringType):
+        fine = c.try_cast(T.DecimalType(38, 28))
+        return c.isNotNull() & F.coalesce((F.abs(c.try_cast("double")) >= F.lit(float(_MONEY_LIMIT)))
+                                          | (fine != F.round(fine, 2)), F.lit(False))
     if isinstance(dtype, T.DecimalType):
         v = c
     else:

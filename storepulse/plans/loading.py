@@ -12,14 +12,15 @@ from __future__ import annotations
 import os
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storepulse.operators import quality as qa
-from storepulse.schemas import FOREIGN_KEYS, PRIMARY_KEYS, SCHEMAS, TABLES
+from storepulse.schemas import FOREIGN_KEYS, PRIMARY_KEYS, SCHEMAS, TABLES, conform
+from storepulse.session import work_folder
 from storepulse.sources import versioned
-from storepulse.sources.csv import read_csv, write_csv
+from storepulse.sources.csv import read_csv, read_csv_amounts_as_text, write_csv
 
 
 def _blank_as_null(df: DataFrame) -> DataFrame:
@@ -72,55 +73,58 @@ def export_tables_csv(tables: Mapping[str, DataFrame], out_root: str) -> DataFra
 
 def _first_violation(spark: SparkSession, table: str, new: DataFrame,
                      stored: Mapping[str, DataFrame]) -> str | None:
-    """The first broken rule of ``new`` rows of ``table``: key, then references,
-    domains and widths; keys and references count rows already stored."""
+    """The first check that ``new`` rows of ``table`` fail: key, reference, domain
+    or width; keys and references count rows already stored."""
     key = PRIMARY_KEYS[table]
     combined = stored[table].select(key).unionByName(new.select(key))
     if combined.agg((F.count(F.lit(1)) - F.countDistinct(key)).alias("v")).first()["v"] > 0:
-        return "primary_key"
+        return "key"
     for child, column, parent, parent_column in FOREIGN_KEYS:
         if child != table:
             continue
         v = qa.reference_violations(new, column, stored[parent], parent_column).first()["violations"]
         if v > 0:
-            return f"{column} -> {parent}.{parent_column}"
+            return "reference"
     checks = []
     if table == "weather_traffic_flags":
-        checks.append(qa.check_domains({table: new}))
+        checks.append(("domain", qa.check_domains({table: new})))
     rules = qa.width_rules(new, table)
     if rules:
-        checks.append(qa.rule_counts(new, table, rules))
-    for check in checks:
-        for row in check.collect():
-            if row["violations"] > 0:
-                return row["rule"]
+        checks.append(("width", qa.rule_counts(new, table, rules)))
+    for name, check in checks:
+        if not check.where("violations > 0").isEmpty():
+            return name
     return None
 
 
 def _load(spark: SparkSession, csv_root: str, store_root: str, load_id: str,
           resume: bool) -> list[tuple]:
     out = []
+    staging = work_folder(spark, "load")
     stored = {t: versioned.read_appended(spark, os.path.join(store_root, t), SCHEMAS[t]) for t in TABLES}
     blocked = False
     for table in TABLES:
         table_root = os.path.join(store_root, table)
-        new = read_csv(spark, os.path.join(csv_root, table), table)
-        rows_read = new.count()
+        source = read_csv_amounts_as_text(spark, os.path.join(csv_root, table), table)
         done = [e for e in versioned.log(spark, table_root)
                 if e["kind"] == "append" and e["source"] == load_id]
         if blocked:
-            out.append((table, rows_read, 0, "skipped", None))
+            out.append((table, source.count(), 0, "skipped", None))
             continue
         if resume and done:
-            out.append((table, rows_read, done[-1]["rows"], "loaded", None))
+            out.append((table, source.count(), done[-1]["rows"], "loaded", None))
             continue
+        staged = os.path.join(staging, table)
+        source.write.parquet(staged)
+        new = spark.read.schema(source.schema).parquet(staged)
+        rows_read = new.count()
         rule = _first_violation(spark, table, new, stored)
         if rule is not None:
             blocked = True
             out.append((table, rows_read, 0, "rejected", rule))
             continue
         version = versioned.new_version()
-        versioned.write_data(new, table_root, version)
+        versioned.write_data(conform(new, table), table_root, version)
         versioned.commit(spark, table_root, version, "append", rows_read, source=load_id)
         stored[table] = versioned.read_appended(spark, table_root, SCHEMAS[table])
         out.append((table, rows_read, rows_read, "loaded", None))
@@ -132,7 +136,8 @@ def load_tables(spark: SparkSession, csv_root: str, store_root: str,
     """Load the eight tables from CSV folders ``csv_root/<table>`` into the
     store, parents before children.
 
-    Each table is checked in full — key (counting stored rows), references
+    Each table is parsed once into a staging folder, with amounts as written,
+    and checked there in full — key (counting stored rows), references
     (against stored parents), domains and widths — before any of it is
     stored.  A clean table is appended as one committed version; the first
     table breaking a rule stores nothing, and every later table is skipped.
@@ -166,17 +171,21 @@ def read_stored_table(spark: SparkSession, store_root: str, table: str) -> DataF
 
 
 def _rule_labels(df: DataFrame, table: str, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """``df`` (exact repeats already collapsed) with ``_rule``: the first broken
-    rule in the order key, width, domain, reference; NULL for a clean row."""
+    """``df`` (exact repeats already collapsed) with ``_rule``, the first broken of
+    key, width, domain and reference, and ``_detail``, which one of those it is;
+    both are NULL for a clean row."""
+    def broken(rule: str, detail: str) -> Column:
+        return F.struct(F.lit(rule).alias("rule"), F.lit(detail).alias("detail"))
+
     key = PRIMARY_KEYS[table]
     repeated = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
                 .select(F.col(key).alias("_dup_key"), F.lit(True).alias("_dup")))
     labelled = df.join(repeated, F.col(key) == F.col("_dup_key"), "left").drop("_dup_key")
-    key_rule = F.when(F.col(key).isNull() | F.col("_dup").isNotNull(), F.lit("primary_key"))
-    width = [F.when(pred, F.lit(rule)) for rule, pred in qa.width_predicates(df, table)]
+    key_rule = F.when(F.col(key).isNull() | F.col("_dup").isNotNull(), broken("key", PRIMARY_KEYS[table]))
+    width = [F.when(pred, broken("width", rule)) for rule, pred in qa.width_predicates(df, table)]
     domain = []
     if table == "weather_traffic_flags":
-        domain = [F.when(pred, F.lit(rule)) for rule, pred in qa.domain_predicates()]
+        domain = [F.when(pred, broken("domain", rule)) for rule, pred in qa.domain_predicates()]
     refs = []
     for i, (child, column, parent, parent_column) in enumerate(FOREIGN_KEYS):
         if child != table:
@@ -186,9 +195,10 @@ def _rule_labels(df: DataFrame, table: str, tables: Mapping[str, DataFrame]) ->
             flag, F.lit(True))
         labelled = labelled.join(parents, F.col(column) == F.col(f"_pk{i}"), "left").drop(f"_pk{i}")
         refs.append(F.when(F.col(column).isNotNull() & F.col(flag).isNull(),
-                           F.lit(f"{column} -> {parent}.{parent_column}")))
-    rule = F.coalesce(key_rule, *width, *domain, *refs) if (width or domain or refs) else key_rule
-    return labelled.withColumn("_rule", rule).select(*df.columns, "_rule")
+                           broken("reference", f"{column} -> {parent}.{parent_column}")))
+    first = F.coalesce(key_rule, *width, *domain, *refs)
+    return labelled.withColumn("_first", first).select(
+        *df.columns, F.col("_first.rule").alias("_rule"), F.col("_first.detail").alias("_detail"))
 
 
 def _split_root(out_root: str, table: str) -> str:
@@ -198,23 +208,24 @@ def _split_root(out_root: str, table: str) -> str:
 def _split_part(spark: SparkSession, out_root: str, table: str, status: str) -> DataFrame:
     entries = versioned.log(spark, _split_root(out_root, table))
     path = versioned.data_path(_split_root(out_root, table), entries[-1]["version"])
-    schema = T.StructType(SCHEMAS[table].fields + [T.StructField("_rule", T.StringType()),
-                                                   T.StructField("_status", T.StringType())])
+    schema = T.StructType(SCHEMAS[table].fields + [T.StructField(c, T.StringType())
+                                                   for c in ("_rule", "_detail", "_status")])
     return spark.read.schema(schema).parquet(path).where(F.col("_status") == status).drop("_status")
 
 
 def read_clean(spark: SparkSession, out_root: str, table: str) -> DataFrame:
     """The clean rows of ``table`` from the latest split under ``out_root``."""
-    return _split_part(spark, out_root, table, "clean").drop("_rule")
+    return _split_part(spark, out_root, table, "clean").drop("_rule", "_detail")
 
 
 def read_quarantine(spark: SparkSession, out_root: str) -> DataFrame:
-    """Every quarantined row: table name, the first rule it broke, and the row
-    as JSON."""
+    """Every quarantined row: table name, the first rule it broke, the column
+    or reference at fault, and the row as JSON."""
     parts = []
     for table in TABLES:
         bad = _split_part(spark, out_root, table, "quarantine")
         parts.append(bad.select(F.lit(table).alias("table_name"), F.col("_rule").alias("rule"),
+                                F.col("_detail").alias("detail"),
                                 F.to_json(F.struct(*[F.col(f.name) for f in SCHEMAS[table].fields]))
                                 .alias("row_json")))
     return versioned.union_all(parts)

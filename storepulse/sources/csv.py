@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from storepulse.schemas import SCHEMAS
+from storepulse.schemas import MONEY_COLUMNS, SCHEMAS
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
@@ -38,21 +38,32 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.options(**_OPTIONS).mode(mode).csv(path)
 
 
-def _reader(spark: SparkSession, schema: T.StructType):
+def _reader(spark: SparkSession, schema: T.StructType, table: str):
+    """Only text can hold line breaks; without any, Spark splits large files."""
+    text = any(isinstance(f.dataType, T.StringType) for f in SCHEMAS[table].fields)
     return (spark.read.schema(schema).options(**_OPTIONS)
-            .option("multiLine", "true").option("mode", "FAILFAST"))
+            .option("multiLine", str(text).lower()).option("mode", "FAILFAST"))
 
 
 def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read a CSV folder of one operational table with its declared types."""
-    return _reader(spark, SCHEMAS[table]).csv(path)
+    return _reader(spark, SCHEMAS[table], table).csv(path)
+
+
+def read_csv_amounts_as_text(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Like :func:`read_csv`, but amounts stay as written, for checks that must
+    see them before they are rounded to the declared type."""
+    money = {column for t, column in MONEY_COLUMNS if t == table}
+    schema = T.StructType([T.StructField(f.name, T.StringType() if f.name in money else f.dataType)
+                           for f in SCHEMAS[table].fields])
+    return _reader(spark, schema, table).csv(path)
 
 
 def read_csv_text(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read a CSV folder of one table with every declared column as text, for
     checks that must see values before they are cast."""
     schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in SCHEMAS[table].fields])
-    return _reader(spark, schema).csv(path)
+    return _reader(spark, schema, table).csv(path)
 
 
 def read_raw_orders_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -6,6 +6,7 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from storepulse.operators.feed import current_orders
 from storepulse.plans import loading
@@ -81,7 +82,7 @@ def test_load_stops_at_first_bad_table(spark, scratch):
     out = loading.load_tables(spark, csv_root, os.path.join(scratch, "store"))
     status = [(r.table_name, r.status, r.rows_loaded, r.first_rule) for r in out.collect()]
     assert status[:6] == [(n, "loaded", t[n].count(), None) for n in TABLES[:6]]
-    assert status[6] == ("order_items", "rejected", 0, "primary_key")
+    assert status[6] == ("order_items", "rejected", 0, "key")
     assert status[7][1] == "skipped"
     assert loading.read_stored_table(spark, os.path.join(scratch, "store"), "order_items").count() == 0
 
@@ -92,7 +93,17 @@ def test_load_rejects_dangling_reference(spark, scratch):
     csv_root = _csvs(spark, scratch, t)
     out = {r.table_name: r for r in loading.load_tables(spark, csv_root, os.path.join(scratch, "s")).collect()}
     assert out["riders"].status == "rejected"
-    assert out["riders"].first_rule == "store_id -> dark_stores.store_id"
+    assert out["riders"].first_rule == "reference"
+
+
+@pytest.mark.parametrize("price", ["123.456", "100000000.00"])
+def test_load_rejects_amounts_that_do_not_fit(spark, scratch, price):
+    t = tables(spark)
+    t["products"] = t["products"].withColumn("price", F.lit(price))
+    csv_root, store = _csvs(spark, scratch, t), os.path.join(scratch, "s")
+    out = {r.table_name: r for r in loading.load_tables(spark, csv_root, store).collect()}
+    assert (out["products"].status, out["products"].first_rule) == ("rejected", "width")
+    assert loading.read_stored_table(spark, store, "products").count() == 0
 
 
 def test_resume_replaces_a_cut_write_and_is_idempotent(spark, scratch):
@@ -121,8 +132,7 @@ def test_quarantine_first_rule_and_no_row_in_both(spark, scratch):
     t["delivery_orders"] = t["delivery_orders"].unionByName(t["delivery_orders"].limit(2))
     out = {(r.table_name, r.rule): r.rows_quarantined
            for r in loading.quarantine_bad_rows(t, scratch).collect()}
-    assert out[("weather_traffic_flags", "hour between 0 and 23")] == 1
-    assert out[("weather_traffic_flags", "traffic_level in (low, medium, high)")] == 1
+    assert out[("weather_traffic_flags", "domain")] == 2
     clean = loading.read_clean(spark, scratch, "delivery_orders")
     assert clean.count() == 22
     bad = loading.read_quarantine(spark, scratch)
