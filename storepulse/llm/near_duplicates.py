@@ -16,6 +16,7 @@ from storepulse.llm.components import components
 COORDINATES = 64   # of a signature
 TOGETHER = 4       # coordinates whose values make up one posting key
 MATCHES = 40       # equal coordinates that make two documents a candidate pair
+LEADERS = 2        # of each posting list, one after the other, before all pairs of what is still apart
 _MULTIPLIERS = np.random.default_rng(7).integers(1, 2**63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -84,12 +85,14 @@ def _side(sets: DataFrame, s: str) -> DataFrame:
     return sets.select(F.col("doc_id").alias(s), F.col("n_shingles").alias(f"n_{s}"), F.col("sig").alias(f"sig_{s}"))
 
 
-def _to_leaders(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of each document with the smallest one of each of its posting lists: joins
-    large groups of copies with a few links per member instead of all pairs."""
-    posts = _posts(sets)
-    leaders = posts.groupBy("key").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1")
-    pairs = posts.join(leaders, "key").where("a < doc_id").select("a", F.col("doc_id").alias("b")).distinct()
+def _to_leaders(sets: DataFrame, percent: int, turn: int) -> DataFrame:
+    """Pairs of each document with one document, drawn anew each turn, of each of its posting
+    lists, where that is in another group: joins large groups of copies with a few links per
+    member instead of all pairs."""
+    posts = _posts(sets, "group")
+    leaders = posts.groupBy("key").agg(F.min(F.struct(F.xxhash64("doc_id", F.lit(turn)), "doc_id", "group")).alias("l"))
+    pairs = (posts.join(leaders, "key").where(F.col("group") != F.col("l.group"))
+             .select(F.col("l.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct())
     return pairs.join(_side(sets, "b"), "b").join(_side(sets, "a"), "a").where(_alike(percent)).select("a", "b")
 
 
@@ -122,10 +125,13 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataF
         F.min(F.struct("doc_id", "n_shingles", "sig")).alias("r"))
     sets = stored(rows.select("same", "r.*"), "sets")
     texts = docs.dropDuplicates(["doc_id"]) if _repeats(signed) else docs
-    near = stored(_confirmed(_to_leaders(sets, percent), texts, percent, width), "leader-links")
-    groups = components(near)
-    grouped = sets.join(groups, sets.doc_id == groups.node, "left").select(
-        "doc_id", "n_shingles", "sig", F.coalesce("component", "doc_id").alias("group"))
+    grouped, near = sets.withColumn("group", F.col("doc_id")), None
+    for turn in range(LEADERS):
+        found = stored(_confirmed(_to_leaders(grouped, percent, turn), texts, percent, width), "leader-links")
+        near = found if near is None else near.unionByName(found)
+        groups = components(near)
+        grouped = sets.join(groups, sets.doc_id == groups.node, "left").select(
+            "doc_id", "n_shingles", "sig", F.coalesce("component", "doc_id").alias("group"))
     more = stored(_confirmed(_between_groups(grouped, percent), texts, percent, width), "links")
     of = components(near.unionByName(more))
     named = sets.join(of, sets.doc_id == of.node, "left").select("same", F.coalesce("component", "doc_id").alias("c"))
