@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storepulse.llm.common import stored, table
@@ -16,7 +16,6 @@ from storepulse.llm.components import components
 COORDINATES = 64   # of a signature
 TOGETHER = 4       # coordinates whose values make up one posting key
 MATCHES = 40       # equal coordinates that make two documents a candidate pair
-LEADERS = 2        # of each posting list, one after the other, before all pairs of what is still apart
 _MULTIPLIERS = np.random.default_rng(7).integers(1, 2**63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -85,30 +84,64 @@ def _side(sets: DataFrame, s: str) -> DataFrame:
     return sets.select(F.col("doc_id").alias(s), F.col("n_shingles").alias(f"n_{s}"), F.col("sig").alias(f"sig_{s}"))
 
 
-def _to_leaders(sets: DataFrame, percent: int, turn: int) -> DataFrame:
-    """Pairs of each document with one document, drawn anew each turn, of each of its posting
+def _to_leaders(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of each document with the document of lowest ``rank`` of each of its posting
     lists, where that is in another group: joins large groups of copies with a few links per
     member instead of all pairs."""
-    posts = _posts(sets, "group")
-    leaders = posts.groupBy("key").agg(F.min(F.struct(F.xxhash64("doc_id", F.lit(turn)), "doc_id", "group")).alias("l"))
+    posts = _posts(sets, "group", "rank")
+    leaders = posts.groupBy("key").agg(F.min(F.struct("rank", "doc_id", "group")).alias("l"))
     pairs = (posts.join(leaders, "key").where(F.col("group") != F.col("l.group"))
              .select(F.col("l.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct())
     return pairs.join(_side(sets, "b"), "b").join(_side(sets, "a"), "a").where(_alike(percent)).select("a", "b")
 
 
-def _between_groups(sets: DataFrame, percent: int) -> DataFrame:
-    """Candidate pairs in different groups.
-
-    Two signatures that differ in fewer coordinates than there are keys agree in a whole
-    key. A posting list of one group has nothing to give and is skipped, so that only the
-    others carry signatures into the join, which counts equal coordinates."""
+def _open_posts(sets: DataFrame) -> DataFrame:
+    """The posting lists that hold documents of several groups; the others have nothing to give."""
     posts = _posts(sets, "group")
-    lists = posts.groupBy("key").agg(F.min("group").alias("lo"), F.max("group").alias("hi")).where("lo < hi").select("key")
-    open_posts = stored(posts.join(lists, "key").join(sets.select("doc_id", "n_shingles", "sig"), "doc_id"), "postings")
-    side = lambda s: open_posts.select("key", F.col("doc_id").alias(s), F.col("n_shingles").alias(f"n_{s}"),
-                                       F.col("sig").alias(f"sig_{s}"), F.col("group").alias(f"g_{s}"))
-    return (side("a").join(side("b"), "key").where("a < b and g_a <> g_b").where(_alike(percent))
-            .select("a", "b").distinct())
+    lists = posts.groupBy("key").agg(F.min("group").alias("lo"), F.max("group").alias("hi")).where("lo < hi")
+    return posts.join(lists.select("key"), "key")
+
+
+def _rarest(sets: DataFrame, docs: DataFrame, percent: int, width: int) -> DataFrame:
+    """Prefixes (doc_id, s, at) of the documents in open posting lists: their shingles ``s`` in
+    order of rarity, as far as two documents with ``percent`` in common must meet in them.
+
+    Shingles that no other of these documents has are left out. A document edited too much
+    to link with any other therefore has none left and drops out of the search."""
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"doc_id": batch.doc_id, "s": [shingles(t, width).view(np.int64) for t in batch.text]})
+
+    left = _open_posts(sets).select("doc_id").distinct()
+    found = stored(docs.select("doc_id", "text").join(left, "doc_id", "left_semi").mapInPandas(cut, "doc_id long, s array<long>")
+                   .select("doc_id", F.size("s").alias("n"), F.explode("s").alias("s")), "shingles")
+    often = found.groupBy("s").agg(F.count("*").alias("docs"))
+    rarity = Window.partitionBy("doc_id").orderBy("docs", "s")
+    return (found.join(often, "s").withColumn("at", F.row_number().over(rarity))
+            .where((100 * (F.col("at") - 1) <= (100 - percent) * F.col("n")) & (F.col("docs") > 1)).select("doc_id", "s", "at"))
+
+
+def _between_groups(sets: DataFrame, prefixes: DataFrame, percent: int) -> DataFrame:
+    """Candidate pairs in different groups, from an inverted join on their rarest shingles.
+
+    Of two documents whose first common shingle is at places i and j, no more shingles are
+    common than follow there; pairs for which that is too few are skipped in the join."""
+    posts = prefixes.join(sets.select("doc_id", "group", "n_shingles"), "doc_id")
+    lists = posts.groupBy("s").agg(F.min("group").alias("lo"), F.max("group").alias("hi")).where("lo < hi")
+    open_posts = stored(posts.join(lists.select("s"), "s"), "postings")
+    side = lambda s: open_posts.select("s", F.col("doc_id").alias(s), F.col("group").alias(f"g_{s}"),
+                                       F.col("n_shingles").alias(f"m_{s}"), (F.col("n_shingles") - F.col("at") + 1).alias(f"rest_{s}"))
+    most = F.least("rest_a", "rest_b")
+    pairs = (side("a").join(side("b"), "s").where("a < b and g_a <> g_b")
+             .where(100 * most >= percent * (F.col("m_a") + F.col("m_b") - most)).select("a", "b").distinct())
+    return pairs.join(_side(sets, "b"), "b").join(_side(sets, "a"), "a").where(_alike(percent)).select("a", "b")
+
+
+def _grouped(sets: DataFrame, links: DataFrame) -> DataFrame:
+    """``sets`` with the group that each document is in by ``links``."""
+    of = components(links)
+    return (sets.drop("group").join(of, sets.doc_id == of.node, "left")
+            .withColumn("group", F.coalesce("component", "doc_id")).drop("node", "component"))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
@@ -125,16 +158,16 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataF
         F.min(F.struct("doc_id", "n_shingles", "sig")).alias("r"))
     sets = stored(rows.select("same", "r.*"), "sets")
     texts = docs.dropDuplicates(["doc_id"]) if _repeats(signed) else docs
-    grouped, near = sets.withColumn("group", F.col("doc_id")), None
-    for turn in range(LEADERS):
-        found = stored(_confirmed(_to_leaders(grouped, percent, turn), texts, percent, width), "leader-links")
-        near = found if near is None else near.unionByName(found)
-        groups = components(near)
-        grouped = sets.join(groups, sets.doc_id == groups.node, "left").select(
-            "doc_id", "n_shingles", "sig", F.coalesce("component", "doc_id").alias("group"))
-    more = stored(_confirmed(_between_groups(grouped, percent), texts, percent, width), "links")
-    of = components(near.unionByName(more))
-    named = sets.join(of, sets.doc_id == of.node, "left").select("same", F.coalesce("component", "doc_id").alias("c"))
+    confirmed = lambda pairs: stored(_confirmed(pairs, texts, percent, width), "links")
+    alone = sets.withColumns({"group": F.col("doc_id"), "rank": F.xxhash64("doc_id")})
+    near = confirmed(_to_leaders(alone, percent))
+    joined = _grouped(alone, near).drop("rank")
+    prefixes = stored(_rarest(joined, texts, percent, width), "prefixes")
+    # The least edited copies come first: the rest of a group most likely links to them.
+    left = joined.join(prefixes.groupBy("doc_id").agg(F.min("at").alias("rank")), "doc_id")
+    near = near.unionByName(confirmed(_to_leaders(left, percent)))
+    near = near.unionByName(confirmed(_between_groups(_grouped(left, near), prefixes, percent)))
+    named = _grouped(sets, near).select("same", F.col("group").alias("c"))
     return (signed.join(named, "same", "left")
             .select("doc_id", "n_shingles", F.coalesce(F.when(F.col("n_shingles") > 0, F.col("c")), "doc_id")
                     .alias("component_id"))
