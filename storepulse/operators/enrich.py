@@ -104,7 +104,8 @@ def zone_hour_grid(stores: DataFrame, flags: DataFrame,
     grid = (stores.where(F.col("zone").isNotNull()).select("zone").distinct()
             .select("zone", F.explode(F.sequence(start_d, end_d)).alias("date"))
             .select("zone", "date", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour")))
-    counts = flags.groupBy("zone", "date", "hour").agg(F.count(F.lit(1)).alias("flag_rows"))
+    counts = (flags.where(F.col("date").between(start_d, end_d))
+              .groupBy("zone", "date", "hour").agg(F.count(F.lit(1)).alias("flag_rows")))
     return grid.join(counts, ["zone", "date", "hour"], "left").select(
         "zone", "date", "hour", daypart("hour").alias("daypart"),
         F.coalesce(F.col("flag_rows"), F.lit(0)).cast("bigint").alias("flag_rows"))
