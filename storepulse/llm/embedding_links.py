@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from storepulse.llm.common import stored, table
 from storepulse.llm.components import components
 
-NEIGHBOURS = 8     # list length of a vector before it is enlarged
+NEIGHBOURS = 8     # list length of a vector
 ORDERS = 8         # sort orders that seed the graph, and that each failed audit adds
 BLOCK = 256        # vectors compared at once
 AUDITED = 200      # vectors whose links the recall audit counts by brute force
@@ -31,8 +31,9 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
 
     Seeds: vectors sorted by the signs of random projections are compared in overlapping
     blocks. Descent: every vector's neighbours are compared with each other until hardly
-    a new link appears. A vector whose whole list passes the threshold is saturated; its
-    list is enlarged to the connected group it lies in, which is compared block by block.
+    a new link appears. A vector whose whole list passes the threshold may have more links;
+    those to other connected groups are searched for with the own group left out of the
+    lists, until no list is full of links. Each connected group is then compared block by block.
     An audit counts the links of a few vectors by brute force; while too many are
     missing, more sort orders are added.
     """
@@ -41,11 +42,11 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
                     .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "points")
     graph, orders = None, 0
     while True:
-        seeds = _seeds(points, range(orders, orders + ORDERS))
+        alone = points.withColumn("group", F.col("id"))
+        seeds = _seeds(alone, range(orders, orders + ORDERS))
         orders += ORDERS
-        graph = _descend(points, seeds if graph is None else seeds.unionByName(graph), threshold)
-        groups = stored(components(graph.where(F.col("cos") >= threshold - _SAFE).select(
-            F.col("src").alias("a"), F.col("dst").alias("b"))), "groups")
+        graph = _descend(alone, seeds if graph is None else seeds.unionByName(graph), threshold)
+        groups = _connected(points, graph, range(orders), threshold)
         links = stored(_group_links(points, groups, threshold), "links")
         if _recall(points, links, threshold) >= RECALL or orders >= 8 * ORDERS:
             break
@@ -57,6 +58,26 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
         F.coalesce("c", "vec_id").alias("component_id")).withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
+def _connected(points: DataFrame, graph: DataFrame, orders: range, threshold: float) -> DataFrame:
+    """(node, component) of the linked vectors, with the links that found no place in ``graph``.
+
+    Two vectors can only miss each other when the lists of both are full of links. Such
+    vectors are searched again for neighbours outside their group. Every pass joins each group
+    that has such a link with another one, so that few passes are needed."""
+    close = F.col("cos") >= threshold - _SAFE
+    edges, lists, inner = graph.where(close).select(F.col("src").alias("a"), F.col("dst").alias("b")), graph, points
+    while True:
+        groups = stored(components(edges), "groups")
+        full = lists.where(close).groupBy("src").count().where(F.col("count") >= NEIGHBOURS)
+        inner = stored(inner.drop("group").join(full, F.col("id") == F.col("src"), "left_semi")
+                       .join(groups.select(F.col("node").alias("id"), F.col("component").alias("group")), "id"), "full")
+        if inner.groupBy("label").agg(F.min("group").alias("lo"), F.max("group").alias("hi")).where("lo < hi").isEmpty():
+            return groups
+        lists = _descend(inner, _seeds(inner, orders), threshold, graph)
+        edges = groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(
+            lists.where(close).select(F.col("src").alias("a"), F.col("dst").alias("b")))
+
+
 def _unit(vectors: pd.Series) -> pd.Series:
     """The vector scaled to length 1, as 8-byte floats; null if it has no direction."""
     def scaled(v):
@@ -82,7 +103,7 @@ def _by_length(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
 
 
 def _seeds(points: DataFrame, orders: range) -> DataFrame:
-    """Best neighbours (src, dst, cos) within blocks of vectors next to each other in sort orders."""
+    """Best neighbours (src, dst, cos) in other groups, within blocks of vectors next to each other in sort orders."""
     def project(batches):
         for batch in batches:
             for part in _by_length(batch):
@@ -105,19 +126,22 @@ def _seeds(points: DataFrame, orders: range) -> DataFrame:
     def best(block):
         for _, part in block.groupby([block.place, block.label, block.unit.str.len()], sort=False):
             if len(part) > 1:
-                yield _closest(part.id.to_numpy(), _matrix(part.unit), NEIGHBOURS)
+                yield _closest(part.id.to_numpy(), part.group.to_numpy(), _matrix(part.unit), NEIGHBOURS)
 
-    return (points.select("id", "label", "unit").mapInPandas(project, "id long, label int, unit binary, place int, code long")
+    return (points.select("id", "group", "label", "unit")
+            .mapInPandas(project, "id long, group long, label int, unit binary, place int, code long")
             .repartitionByRange("place", "label", "code", "id").sortWithinPartitions("place", "label", "code", "id")
             .mapInPandas(compare, "src long, dst long, cos double"))
 
 
-def _closest(ids: np.ndarray, v: np.ndarray, k: int) -> pd.DataFrame:
+def _closest(ids: np.ndarray, groups: np.ndarray, v: np.ndarray, k: int) -> pd.DataFrame:
+    """The ``k`` best neighbours of each vector among those of other groups."""
     cos = v @ v.T
-    np.fill_diagonal(cos, -2)
+    cos[groups[:, None] == groups] = -2
     k = min(k, len(ids) - 1)
     at = np.argpartition(-cos, k - 1, axis=1)[:, :k]
-    return pd.DataFrame({"src": np.repeat(ids, k), "dst": ids[at].ravel(), "cos": np.take_along_axis(cos, at, 1).ravel()})
+    best = np.take_along_axis(cos, at, 1).ravel()
+    return pd.DataFrame({"src": np.repeat(ids, k), "dst": ids[at].ravel(), "cos": best})[best > -2]
 
 
 def _lists(edges: DataFrame) -> DataFrame:
@@ -127,15 +151,16 @@ def _lists(edges: DataFrame) -> DataFrame:
     return edges.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= NEIGHBOURS).drop("rank")
 
 
-def _descend(points: DataFrame, seeds: DataFrame, threshold: float) -> DataFrame:
-    """Compares neighbours of neighbours until under a hundredth of the links are new."""
+def _descend(points: DataFrame, seeds: DataFrame, threshold: float, near: DataFrame | None = None) -> DataFrame:
+    """Compares neighbours of neighbours until under a hundredth of the links are new. The
+    lists hold vectors of other groups; ``near`` has neighbours to go on from within a group."""
     def meet(batches):
         for batch in batches:
-            ids, units, starts = _flat(batch.column("hood"))
+            ids, groups, units, starts = _flat(batch.column("hood"))
             out = []
             for a, b in zip(starts[:-1], starts[1:]):
                 if b - a > 1 and len({len(u) for u in units[a:b]}) == 1:
-                    out.append(_closest(ids[a:b], _matrix(units[a:b]), 2))
+                    out.append(_closest(ids[a:b], groups[a:b], _matrix(units[a:b]), 2))
             if out:
                 yield pa.RecordBatch.from_pandas(pd.concat(out), preserve_index=False)
 
@@ -144,9 +169,10 @@ def _descend(points: DataFrame, seeds: DataFrame, threshold: float) -> DataFrame
     before = linked.count()
     for _ in range(6):
         back = _lists(graph.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "cos"))
-        hoods = (graph.unionByName(back).select("src", "dst").distinct()
-                 .join(points.select(F.col("id").alias("dst"), "unit"), "dst")
-                 .groupBy("src").agg(F.collect_list(F.struct("dst", "unit")).alias("hood")).select("hood"))
+        known = graph.unionByName(back)
+        hoods = ((known if near is None else known.unionByName(near)).select("src", "dst").distinct()
+                 .join(points.select(F.col("id").alias("dst"), "group", "unit"), "dst")
+                 .groupBy("src").agg(F.collect_list(F.struct("dst", "group", "unit")).alias("hood")).select("hood"))
         graph = stored(_lists(graph.unionByName(hoods.mapInArrow(meet, "src long, dst long, cos double"))), "graph")
         after = graph.where(F.col("cos") >= threshold - _SAFE).count()
         if after <= 1.01 * before:
@@ -155,10 +181,10 @@ def _descend(points: DataFrame, seeds: DataFrame, threshold: float) -> DataFrame
     return graph
 
 
-def _flat(hoods: pa.ListArray) -> tuple[np.ndarray, list[bytes], np.ndarray]:
+def _flat(hoods: pa.ListArray) -> tuple[np.ndarray, np.ndarray, list[bytes], np.ndarray]:
     flat = hoods.flatten()
     starts = np.concatenate([[0], np.cumsum(hoods.value_lengths().to_numpy(zero_copy_only=False))])
-    return flat.field("dst").to_numpy(), flat.field("unit").to_pylist(), starts
+    return flat.field("dst").to_numpy(), flat.field("group").to_numpy(), flat.field("unit").to_pylist(), starts
 
 
 def _group_links(points: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:

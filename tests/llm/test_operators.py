@@ -92,6 +92,17 @@ def test_near_vectors_match_all_pairs(spark):
     assert [found[i].component_id for i, *_ in rows] == groups(len(rows), links)
 
 
+def test_tight_clusters_that_reach_each_other_are_one_group(spark):
+    rng = np.random.default_rng(2)
+    rows = []
+    for c in range(3):   # cosine 0.95 between any two centres
+        centre = np.full(16, 0.0)
+        centre[0], centre[c + 1] = 0.95 ** 0.5, 0.05 ** 0.5
+        rows += [(len(rows) + i, (centre + 0.002 * rng.standard_normal(16)).tolist(), 1) for i in range(30)]
+    found = embedding_links.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {(r.n_links, r.component_id) for r in found} == {(89, 0)}
+
+
 def test_license_phrases_are_all_found(spark):
     texts = [None, "", "CC BY; cc-by cc by", "All rights reserved", "rights reserved all", "General Public\nLicense, all rights  reserved.",
              "Licensed under the Apache License, Version 2.0", "Licensed under CC BY-NC 4.0", "cc é by", "ſ all rights reserved", "x " * 3000 + "cc by"]
