@@ -14,9 +14,10 @@ from storepulse.llm.common import stored, table
 from storepulse.llm.components import components
 
 NEIGHBOURS = 8     # list length of a vector
-ORDERS = 8         # sort orders that seed the graph, and that each failed audit adds
+ORDERS = 8         # sort orders that seed the graph; each failed audit doubles them
+MOST_ORDERS = 256  # after which the search gives up with an error
 BLOCK = 256        # vectors compared at once
-AUDITED = 200      # vectors whose links the recall audit counts by brute force
+AUDITED = 1000     # vectors in large groups, and as many others, whose links the recall audit counts by brute force
 RECALL = 0.98
 _SAFE = 1e-9       # unit vectors of 8-byte floats are this exact
 
@@ -34,8 +35,9 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
     a new link appears. A vector whose whole list passes the threshold may have more links;
     those to other connected groups are searched for with the own group left out of the
     lists, until no list is full of links. Each connected group is then compared block by block.
-    An audit counts the links of a few vectors by brute force; while too many are
-    missing, more sort orders are added.
+    An audit counts the links of some vectors by brute force, in large groups and outside
+    them; while too many are missing in either, more sort orders are added. If they do not
+    help, the search raises a RuntimeError.
     """
     rows = stored(vectors.select("vec_id", "label", F.pandas_udf(_unit, "binary")("embedding").alias("unit")), "vectors")
     points = stored(rows.where("unit is not null and label is not null").groupBy("label", "unit")
@@ -43,13 +45,16 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
     graph, orders = None, 0
     while True:
         alone = points.withColumn("group", F.col("id"))
-        seeds = _seeds(alone, range(orders, orders + ORDERS))
-        orders += ORDERS
+        more = range(orders, max(ORDERS, 2 * orders))
+        seeds, orders = _seeds(alone, more), more.stop
         graph = _descend(alone, seeds if graph is None else seeds.unionByName(graph), threshold)
         groups = _connected(points, graph, range(orders), threshold)
         links = stored(_group_links(points, groups, threshold), "links")
-        if _recall(points, links, threshold) >= RECALL or orders >= 8 * ORDERS:
+        recall = _recall(points, links, threshold)
+        if recall >= RECALL:
             break
+        if orders >= MOST_ORDERS:
+            raise RuntimeError(f"only {recall:.1%} of the links between near vectors were found after {orders} sort orders")
     found = points.join(links, "id", "left").select(
         "label", "unit", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n"),
         F.coalesce("component", "id").alias("c"))
@@ -211,8 +216,18 @@ def _group_links(points: DataFrame, groups: DataFrame, threshold: float) -> Data
 
 
 def _recall(points: DataFrame, links: DataFrame, threshold: float) -> float:
-    """Share of the links of AUDITED vectors, counted against all vectors, that were found."""
-    asked = points.orderBy(F.xxhash64("id", F.lit("audit"))).limit(AUDITED).select("id", "label", "unit").toPandas()
+    """Share of a vector's links that were found, on average over audited vectors that have any.
+
+    Vectors in groups too large for a neighbour list are averaged apart from the others, and
+    the lower average counts: a large group cannot make up for pairs that were missed."""
+    sizes = links.groupBy("component").agg((F.count("*") > NEIGHBOURS + 1).alias("large"))
+    placed = (points.join(links.join(sizes, "component").select("id", "large"), "id", "left")
+              .select("id", "label", "unit", F.coalesce("large", F.lit(False)).alias("large")))
+    asked = pd.concat([placed.where(F.col("large") == large).orderBy(F.xxhash64("id", F.lit("audit"))).limit(AUDITED).toPandas()
+                       for large in (True, False)])
+    if asked.empty:
+        return 1.0
+    large = set(asked.id[asked.large])
 
     def count(batches):
         for batch in batches:
@@ -224,8 +239,8 @@ def _recall(points: DataFrame, links: DataFrame, threshold: float) -> float:
                         yield pd.DataFrame({"id": q.id, "n": hit @ p.copies.to_numpy()})
 
     true = points.mapInPandas(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).where("n > 0")
-    found, total = true.join(links, "id", "left").agg(F.sum(F.coalesce("others", F.lit(0))), F.sum("n")).first()
-    return found / total if total else 1.0
+    shares = true.join(links, "id", "left").select("id", (F.coalesce("others", F.lit(0)) / F.col("n")).alias("share")).toPandas()
+    return min(shares.groupby(shares.id.isin(large)).share.mean(), default=1.0)
 
 
 def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:

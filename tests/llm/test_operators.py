@@ -103,6 +103,17 @@ def test_tight_clusters_that_reach_each_other_are_one_group(spark):
     assert {(r.n_links, r.component_id) for r in found} == {(89, 0)}
 
 
+def test_recall_counts_small_groups_apart(spark):
+    rows = [(i, 1, np.eye(40)[0 if i < 60 else i // 2 - 29].tobytes(), 1) for i in range(100)]
+    points = spark.createDataFrame(rows, "id long, label int, unit binary, copies long")
+    hot = [(i, 0, 59) for i in range(60)]
+    pairs = [(i, i // 2 * 2, 1) for i in range(60, 100)]
+    recall = lambda links: embedding_links._recall(points, spark.createDataFrame(links, "id long, component long, others long"), 0.93)
+    assert recall(hot + pairs) == 1
+    assert recall(hot + pairs[:20]) == 0.5
+    assert recall(hot) == 0
+
+
 def test_license_phrases_are_all_found(spark):
     texts = [None, "", "CC BY; cc-by cc by", "All rights reserved", "rights reserved all", "General Public\nLicense, all rights  reserved.",
              "Licensed under the Apache License, Version 2.0", "Licensed under CC BY-NC 4.0", "cc é by", "ſ all rights reserved", "x " * 3000 + "cc by"]
