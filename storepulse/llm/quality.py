@@ -9,7 +9,8 @@ from storepulse.llm.common import SPACES, stored, table
 
 WINDOW = 8              # words of a repeated passage at least
 SYMBOLS = "#*$%&|<>"
-CORE = 0.75             # share of a group that the estimates rest on
+CORE = 0.5              # share of a group that the estimates rest on
+SPREAD = 1.354          # covariance of the nearest three quarters of normal data over that of the nearest half; CUT is in its scale
 STEPS = 4               # of concentrating the estimates
 CUT = 40.0              # squared distance from which a document is rejected
 LEAST_GROUP = 50        # smaller groups are judged by their language's estimates
@@ -74,7 +75,7 @@ def _estimates(rows: DataFrame, keys: list[str]) -> DataFrame:
                                   *[F.covar_pop(a, b).alias(f"c_{a}_{b}") for a, b in pairs])
     for a, b in pairs:
         before = _NAMES[:_NAMES.index(b)]
-        value = F.col(f"c_{a}_{b}")
+        value = F.col(f"c_{a}_{b}") * SPREAD
         for k in before:
             value = value - F.col(f"l_{a}_{k}") * F.col(f"l_{b}_{k}")
         if a == b:
@@ -99,7 +100,9 @@ def _distance(rows: DataFrame, estimates: DataFrame, keys: list[str]) -> DataFra
 def _robust(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Minimum-covariance-determinant estimates: from the documents nearest to the medians
     on, each step keeps the CORE share nearest to the last estimates and estimates anew,
-    which never makes the determinant larger."""
+    which never makes the determinant larger. Documents with equal statistics count once, so
+    that copies of one document cannot become the bulk of a group."""
+    rows = stored(rows.select(*keys, *_NAMES).distinct(), "distinct-statistics")
     middle = rows.groupBy(*keys).agg(F.count("*").alias("n"), *[F.percentile_approx(a, 0.5, 1000).alias(f"m_{a}") for a in _NAMES])
     for i, a in enumerate(_NAMES):
         middle = middle.withColumns({f"l_{a}_{b}": F.lit(0.0 if a != b else FEATURES[a]) for b in _NAMES[:i + 1]})

@@ -238,6 +238,15 @@ def test_quality_counts_and_outliers(spark):
     assert not rows[len(texts) - 1].kept and all(rows[i].kept for i in range(len(odd), len(texts) - 1))
 
 
+def test_copies_of_junk_do_not_pass_for_the_bulk(spark):
+    # Made up: shouted text that stands for junk, as 40% of the documents.
+    rng = random.Random(12)
+    junk = " ".join(w.upper() + "!!" for w in prose(rng, 120).split())
+    texts = [junk if i % 5 < 2 else prose(rng, 120) for i in range(500)]
+    docs = spark.createDataFrame([(i, t, "en", "web") for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    assert {r.doc_id for r in quality.quality_verdicts(docs).where("kept").collect()} == {i for i in range(500) if i % 5 >= 2}
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(9)
     texts = [None, "", *(prose(rng, rng.randint(1, 60)) for _ in range(1500))]
