@@ -7,25 +7,50 @@ from pyspark.sql import functions as F
 
 from storepulse.llm.common import stored, table
 
-# Label and wording of each license notice.
+# Wording of each license notice. Where a license has several, the label stands before the colon.
 TEMPLATES = {
     "cc-by": "cc by",
     "gpl": "general public license",
     "reserved": "all rights reserved",
     "apache-2.0": "licensed under the apache license version 2 0",
+    "apache-2.0:text": "apache license version 2 0 january 2004",
     "mit": "released under the mit license",
+    "mit:text": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
+                "documentation files the software to deal in the software without restriction",
+    "bsd": "redistribution and use in source and binary forms with or without modification are permitted provided that the "
+           "following conditions are met",
+    "isc": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
+    "mpl-2.0": "this source code form is subject to the terms of the mozilla public license v 2 0",
+    "mpl-2.0:text": "mozilla public license version 2 0",
     "gpl-3.0": "this work is licensed under the gnu general public license version 3",
+    "gpl-3.0:text": "gnu general public license version 3 29 june 2007",
+    "gpl-2.0:text": "gnu general public license version 2 june 1991",
+    "gpl:notice": "you can redistribute it and or modify it under the terms of the gnu general public license as published by "
+                  "the free software foundation",
+    "lgpl": "gnu lesser general public license",
     "cc-by-nc-4.0": "licensed under cc by nc 4 0",
+    "cc-by-sa": "cc by sa",
+    "cc-by-sa:name": "creative commons attribution sharealike",
+    "cc-by:name": "creative commons attribution",
+    "cc0-1.0": "cc0 1 0 universal",
+    "cc0-1.0:short": "cc0 1 0",
 }
 # Words that must stand in a row for a notice to count, whatever else agrees.
 KEY_PHRASES = {
     "cc-by": "cc by", "gpl": "general public license", "reserved": "all rights reserved",
-    "apache-2.0": "apache license", "mit": "mit license", "gpl-3.0": "general public license version 3",
-    "cc-by-nc-4.0": "cc by nc",
+    "apache-2.0": "apache license", "apache-2.0:text": "apache license version 2 0",
+    "mit": "mit license", "mit:text": "permission is hereby granted free of charge",
+    "bsd": "redistribution and use in source and binary forms", "isc": "distribute this software for any purpose",
+    "mpl-2.0": "mozilla public license v 2 0", "mpl-2.0:text": "mozilla public license version 2 0",
+    "gpl-3.0": "general public license version 3", "gpl-3.0:text": "general public license version 3",
+    "gpl-2.0:text": "general public license version 2", "gpl:notice": "gnu general public license",
+    "lgpl": "lesser general public license", "cc-by-nc-4.0": "cc by nc", "cc-by-sa": "cc by sa",
+    "cc-by-sa:name": "creative commons attribution sharealike", "cc-by:name": "creative commons attribution",
+    "cc0-1.0": "cc0 1 0 universal", "cc0-1.0:short": "cc0 1 0",
 }
 BASE = ("cc-by", "gpl", "reserved")
 # Words without which none of the notices can be there.
-RARE = ("license", "reserved", "cc")
+RARE = ("license", "reserved", "cc", "permission", "redistribution", "distribute", "commons", "cc0")
 LEAST_MATCH = 0.7    # share of a notice's words in their places
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -41,10 +66,11 @@ def license_notices(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Documents (doc_id, n_words) and the notices in them (doc_id, label, start, score).
 
     Words are runs of letters, digits and non-ASCII characters, A-Z lower-cased. For each
-    template, the document's key word with the highest inverse document frequency is looked
-    up in the index; postings that agree on where the notice starts
+    template whose key words are all there, the one with the highest inverse document frequency
+    is looked up in the index; postings that agree on where the notice starts
     are counted together. A start is a notice when its key phrase stands in a row and
-    enough words are in place. The score is that share. Null and empty texts have no words
+    enough words are in place; it may begin before the document does (a negative start).
+    The score is that share. Null and empty texts have no words
     and no notices; rows that repeat a doc_id count as one document; other columns are ignored.
     """
     spark = docs.sparkSession
@@ -53,7 +79,7 @@ def license_notices(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     words = F.array_remove(F.split(text, _SEPARATORS), "")
     hits = F.filter(F.transform("words", lambda w, i: F.struct(i.alias("at"), w.alias("word"))),
                     lambda h: h["word"].isin(vocabulary))
-    may = F.array_contains("words", RARE[0]) | F.array_contains("words", RARE[1]) | F.array_contains("words", RARE[2])
+    may = F.arrays_overlap("words", F.array(*map(F.lit, RARE)))
     scanned = stored(docs.select("doc_id", words.alias("words")).select(
         "doc_id", F.size("words").cast("long").alias("n_words"), F.when(may, hits).alias("hits")), "license-words")
 
@@ -62,18 +88,21 @@ def license_notices(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     # A key phrase has all its words, so no notice is missed.
     in_docs = found.select("doc_id", "word").distinct()
     frequency = in_docs.groupBy("word").agg(F.count("*").alias("n_docs"))   # at most the templates' vocabulary
-    keys = spark.createDataFrame([(k, w) for k, p in KEY_PHRASES.items() for w in set(p.split())], "label string, word string")
-    rarest = (in_docs.join(frequency, "word").join(keys, "word").groupBy("doc_id", "label")
-              .agg(F.min(F.struct("n_docs", "word")).alias("r")).select("doc_id", "label", F.col("r.word").alias("word")))
+    first = {label: _within(TEMPLATES[label], phrase) for label, phrase in KEY_PHRASES.items()}
+    keys = spark.createDataFrame([(k, len(set(p.split())), w, first[k] + i) for k, p in KEY_PHRASES.items() for i, w in enumerate(p.split())],
+                                 "label string, different int, word string, place int")
+    rarest = (in_docs.join(frequency, "word").join(keys.select("label", "different", "word").distinct(), "word")
+              .groupBy("doc_id", "label", "different").agg(F.count("*").alias("n"), F.min(F.struct("n_docs", "word")).alias("r"))
+              .where("n = different").select("doc_id", "label", F.col("r.word").alias("word")))
     postings = _postings(spark)
-    starts = (found.join(rarest, ["doc_id", "word"]).join(postings, ["label", "word"])
-              .select("doc_id", "label", "size", (F.col("at") - F.col("place")).alias("start")).where("start >= 0").distinct())
+    starts = (found.join(rarest, ["doc_id", "word"]).join(keys.select("label", "word", "place"), ["label", "word"])
+              .select("doc_id", "label", (F.col("at") - F.col("place")).alias("start")).distinct())
     # Intersecting: the words of the notice that stand in their places from there on.
     places = F.collect_set("place")
-    aligned = (starts.join(postings.select("label", "word", "place"), "label")
+    aligned = (starts.join(postings, "label")
                .withColumn("at", F.col("start") + F.col("place")).join(found, ["doc_id", "at", "word"])
                .groupBy("doc_id", "label", "start", "size").agg(places.alias("places")))
-    needed = F.create_map(*[F.lit(x) for label, phrase in KEY_PHRASES.items() for x in (label, _within(TEMPLATES[label], phrase))])
+    needed = F.create_map(*[F.lit(x) for item in first.items() for x in item])
     score = F.size("places") / F.col("size")
     notices = (aligned.withColumn("first", needed[F.col("label")])
                .withColumn("last", F.col("first") + F.create_map(*[F.lit(x) for label, p in KEY_PHRASES.items()
@@ -98,7 +127,7 @@ def scan_licenses_of(docs: DataFrame) -> DataFrame:
     """Per document the places of the BASE notices, the labels of all notices and the best score."""
     documents, notices = license_notices(docs)
     base = F.col("label").isin(*BASE)
-    labels = lambda c: F.array_join(F.array_sort(F.collect_set(c)), ",")
+    labels = lambda c: F.array_join(F.array_sort(F.collect_set(F.substring_index(c, ":", 1))), ",")
     of = notices.groupBy("doc_id").agg(
         F.count(F.when(base, 1)).alias("n_base"), F.min(F.when(base, F.col("start"))).cast("long").alias("first_word"),
         F.max(F.when(base, F.col("start"))).cast("long").alias("last_word"), labels(F.when(base, F.col("label"))).alias("base_labels"),

@@ -128,6 +128,18 @@ def test_license_phrases_are_all_found(spark):
     assert "apache-2.0" in rows[6].labels and "cc-by-nc-4.0" in rows[7].labels
 
 
+def test_common_licenses_are_labelled(spark):
+    texts = {"mit": "MIT License\n\nCopyright (c) 2020 A\n\nPermission is hereby granted, free of charge, to any person obtaining a copy of this "
+                    "software and associated documentation files (the \"Software\"), to deal in the Software without restriction",
+             "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+                    "following conditions are met:",
+             "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+             "mpl-2.0": "Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+             "gpl,lgpl": "GNU Lesser General Public License", "cc0-1.0": "CC0 1.0 Universal", "cc-by,cc-by-sa": "CC BY-SA 4.0"}
+    rows = {r.doc_id: r.labels for r in licenses.scan_licenses_of(documents(spark, texts.values())).collect()}
+    assert [rows[i] for i in range(len(texts))] == list(texts)
+
+
 def test_token_counts_equal_the_library(texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     plain, rng = tokens.tokenizer(path), random.Random(5)
