@@ -11,23 +11,36 @@ from storepulse.llm import mixing, near_duplicates, packing, quality, toxicity
 from storepulse.llm.common import stored, table
 
 
+ROW = "corpus_row"   # number of a row, through which later stages drop it; doc_id may be null or repeated
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with ROW, stored where it is new, because the numbers hold for one reading only."""
+    return docs if ROW in docs.columns else stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "rows")
+
+
+def without(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """``docs`` without the rows that ``verdicts``, whose doc_id is a ROW, do not keep."""
+    return docs.join(verdicts.where("not kept").select(F.col("doc_id").alias(ROW)), ROW, "left_anti").select(*docs.columns)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity, learned from the labels table, stays under the cut."""
     labels = table(spark, sf_dir, "labels")
     model = toxicity.fitted(toxicity.training_rows(table(spark, sf_dir, "documents"), labels))
-    return toxicity.without_toxic(docs, model)
+    return toxicity.without_toxic(docs, model).withColumn(ROW, F.monotonically_increasing_id())
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the basic rules and are no outliers of their language and source."""
-    bad = quality.quality_verdicts(docs).where("not kept").select("doc_id")
-    return docs.join(bad, "doc_id", "left_anti").select(*docs.columns)
+    docs = numbered(docs)
+    return without(docs, quality.quality_verdicts(docs.withColumn("doc_id", F.col(ROW))))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group with 80% of its five-word shingles in common."""
-    copies = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    docs = numbered(docs)
+    return without(docs, near_duplicates.near_duplicates(docs.withColumn("doc_id", F.col(ROW)))).drop(ROW)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

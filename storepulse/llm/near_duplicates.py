@@ -151,11 +151,12 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataF
     links, itself included) and kept (whether it is that document). Documents with equal
     sets count as one while searching. Every link is confirmed on the whole sets. Null and
     wordless texts have empty sets and link with nothing; rows that repeat a doc_id come
-    back once each; an empty table gives an empty result. Other columns are ignored.
+    back once each; a row without a doc_id is a copy of those that have one, and never stands
+    for them; an empty table gives an empty result. Other columns are ignored.
     """
     signed = stored(_signatures(docs, width), "signatures")
     rows = signed.where("n_shingles > 0").groupBy("same").agg(
-        F.min(F.struct("doc_id", "n_shingles", "sig")).alias("r"))
+        F.min(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "n_shingles", "sig"))).alias("r")).where("r is not null")
     sets = stored(rows.select("same", "r.*"), "sets")
     texts = docs.dropDuplicates(["doc_id"]) if _repeats(signed) else docs
     confirmed = lambda pairs: stored(_confirmed(pairs, texts, percent, width), "links")
@@ -171,7 +172,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataF
     return (signed.join(named, "same", "left")
             .select("doc_id", "n_shingles", F.coalesce(F.when(F.col("n_shingles") > 0, F.col("c")), "doc_id")
                     .alias("component_id"))
-            .withColumn("kept", F.col("doc_id") == F.col("component_id")))
+            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
 def _repeats(signed: DataFrame) -> bool:

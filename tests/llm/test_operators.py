@@ -11,7 +11,9 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from storepulse.llm import archives, chat, embedding_links, licenses, mixing, near_duplicates, packing, quality, tokens, toxicity
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, size long, n long"
@@ -74,6 +76,17 @@ def test_near_duplicates_match_all_pairs(spark, texts, percent, width):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found.values())
 
 
+def test_copies_without_an_id_do_not_stand_for_the_others(spark):
+    text = prose(random.Random(1), 50)
+    docs = spark.createDataFrame([(i, text, "en", "web") for i in (None, 3, 1, 2)], "doc_id long, text string, lang string, source string")
+    assert {(r.doc_id, r.component_id, r.kept) for r in near_duplicates.near_duplicates(docs).collect()} == {
+        (None, 1, False), (1, 1, True), (2, 1, False), (3, 1, False)}
+    same = docs.withColumn("doc_id", F.when(F.col("doc_id") > 1, 7))
+    assert corpus_pipeline.drop_near_duplicates(spark, same, "").count() == 1
+    short = same.withColumn("text", F.lit("too short"))
+    assert corpus_pipeline.drop_low_quality(spark, short, "").isEmpty()
+
+
 def test_near_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(1)
     centres = rng.standard_normal((40, 16))
