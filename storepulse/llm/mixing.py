@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -42,7 +43,7 @@ def mixed(docs: DataFrame, seed: int = 0) -> DataFrame:
     Every document gets the whole copies that its source's target over size holds. The
     remainder is its chance p of one more: documents rank by the odds of a random number
     over the odds of p, and those ranked first are taken until their words fill the
-    source's target. Longer documents get a slightly smaller p than short ones (within
+    source's target. Those that no longer fit are passed over, until none is left that fits. Longer documents get a slightly smaller p than short ones (within
     a tenth), which keeps one long document from deciding the fill. The numbers depend on doc_id, text and
     ``seed`` alone, so reruns agree. Null texts have size 0 and are never repeated; a null
     source is a source; rows that repeat a doc_id are drawn alike; empty tables give none.
@@ -54,13 +55,16 @@ def mixed(docs: DataFrame, seed: int = 0) -> DataFrame:
     ranked = _ranked(small.join(sources, small.source.eqNullSafe(sources.source)).select(
         small.source, "doc_id", "size", (extra - F.floor(extra)).alias("p")), seed)
     cuts = _cuts(ranked, sources.select("source", (F.col("target") - F.floor(extra) * F.col("source_size")).alias("left")))
-    plan = sources.join(cuts, sources.source.eqNullSafe(cuts.source), "left").select(
-        sources.source.alias("s"), "source_size", "target", "cut")
+    more = _fill(ranked, cuts)
+    plan = (sources.join(cuts, sources.source.eqNullSafe(cuts.source), "left")
+            .join(more, sources.source.eqNullSafe(more.source), "left")
+            .select(sources.source.alias("s"), "source_size", "target", "cut", "more"))
     p = extra - F.floor(extra)
     return (sized.join(plan, sized.source.eqNullSafe(F.col("s")))
             .withColumn("copies", F.when(F.col("size") == 0, F.lit(1)).otherwise(
-                F.floor(extra) + F.coalesce((_rank(p, seed) <= F.col("cut")).cast("long"), F.lit(0))).cast("int"))
-            .withColumn("taken", F.col("copies") * F.col("size")).drop("s", "cut"))
+                F.floor(extra) + F.coalesce(((_rank(p, seed) <= F.col("cut")) | F.coalesce(F.array_contains("more", _rank(p, seed)), F.lit(False)))
+                                         .cast("long"), F.lit(0))).cast("int"))
+            .withColumn("taken", F.col("copies") * F.col("size")).drop("s", "cut", "more"))
 
 
 def _rank(p: Column, seed: int) -> Column:
@@ -76,7 +80,8 @@ def _ranked(rows: DataFrame, seed: int) -> DataFrame:
 
 
 def _cuts(ranked: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Per source the rank up to which documents add up to the words ``left``.
+    """Per source the rank ``cut`` up to which documents add up to the words wanted, and the
+    words ``left`` that the next document is too long for.
 
     Sizes are summed per bucket of ranks; the bucket in which the sum reaches the target
     is divided again, until buckets are finer than single documents."""
@@ -94,7 +99,36 @@ def _cuts(ranked: DataFrame, wanted: DataFrame) -> DataFrame:
         low = stored(low.alias("l").join(full.alias("f"), F.col("l.s").eqNullSafe(F.col("f.s")), "left").select(
             "l.s", (F.col("left") - F.coalesce("sum", F.lit(0))).alias("left"),
             (F.col("lo") + F.coalesce("next", F.lit(0)) * width).alias("lo")), "cuts")
-    return low.select(F.col("s").alias("source"), F.col("lo").alias("cut"))
+    return low.select(F.col("s").alias("source"), F.col("lo").alias("cut"), "left")
+
+
+def _fill(ranked: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Per source the ranks behind the cut, as ``more``, whose documents fill the words ``left``.
+
+    Only the number of documents of each size and the first rank among them meet in one
+    place. One of each size is taken in order of rank where it fits, then more of them."""
+    def fill(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("first")
+        left, taken = group.left.iloc[0], [0] * len(group)
+        for most in (1, None):
+            for i, (size, n) in enumerate(zip(group["size"], group.n)):
+                m = min(n - taken[i], int(left // size), most or n)
+                taken[i] += m
+                left -= m * size
+        return group.assign(taken=taken)[["source", "size", "first", "taken"]].query("taken > 0")
+
+    behind = (ranked.join(cuts.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s")))
+              .where((F.col("rank") > F.col("cut")) & (F.col("size") <= F.col("left")))
+              .groupBy("source", "rank", "left").agg(F.sum("size").alias("size")).where("size <= left"))
+    source = behind.schema["source"].dataType.simpleString()
+    chosen = stored(behind.groupBy("source", "size", "left").agg(F.count("*").alias("n"), F.min("rank").alias("first"))
+                    .groupBy("source").applyInPandas(fill, f"source {source}, size long, first double, taken long"), "fill")
+    several = chosen.where("taken > 1").select(F.col("source").alias("s"), F.col("size").alias("z"), "taken")
+    order = Window.partitionBy("source", "size").orderBy("rank")
+    others = (behind.join(several, F.col("source").eqNullSafe(F.col("s")) & (F.col("size") == F.col("z")))
+              .withColumn("place", F.row_number().over(order)).where("place <= taken").select("source", "rank"))
+    return stored(chosen.where("taken = 1").select("source", F.col("first").alias("rank")).unionByName(others)
+                  .groupBy("source").agg(F.collect_list("rank").alias("more")), "more")
 
 
 def mix_documents(spark: SparkSession, root: str) -> DataFrame:

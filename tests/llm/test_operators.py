@@ -298,6 +298,13 @@ def test_mix_meets_its_targets(spark):
         assert target[s] == pytest.approx(want.get(s, 2 * size[s])) and abs(taken[s] - target[s]) <= 120
 
 
+def test_a_long_document_does_not_end_the_fill(spark):
+    rows = [(i, "w " * (4000 if i % 50 == 0 else 30 + i % 7), "ab"[i % 2]) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = mixing.mixed(docs).groupBy("source").agg(F.sum("taken").alias("taken"), F.first("target").alias("target")).collect()
+    assert len(got) == 2 and all(0 <= r.target - r.taken < 37 for r in got)
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [])
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
