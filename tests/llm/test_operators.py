@@ -226,6 +226,31 @@ def test_toxicity_is_learned(spark):
     assert toxicity.toxic_passages(docs, toxicity.fitted(rows.limit(0))).where("score >= 0.3").isEmpty()
 
 
+def test_held_out_labels_change_no_score(spark):
+    # Made up: words that stand for insults.
+    rng = random.Random(8)
+    docs = documents(spark, [prose(rng, 60) + (" grok blarg snee" if i % 3 == 0 else "") for i in range(400)])
+    labels = docs.select("doc_id", (F.col("doc_id") % 3 == 0).cast("int").alias("toxic"))
+    other = labels.withColumn("toxic", F.when(toxicity.held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic")))
+    scores = [{r.doc_id: r.score for r in toxicity.toxic_passages(docs, toxicity.fitted(toxicity.training_rows(docs, x))).collect()}
+              for x in (labels, other)]
+    assert scores[0] == scores[1]
+    assert all((s >= toxicity.CUT) == (i % 3 == 0) for i, s in scores[0].items())
+
+
+def test_law_of_passages_is_found_again():
+    rng = np.random.default_rng(4)
+    words = rng.integers(20, 3000, 20_000).astype(float)
+    best = (np.log(0.002 * words) - np.log(rng.exponential(size=len(words)))) / 0.7   # drawn from the law itself
+    rate, often = toxicity.passage_law(words, np.maximum(best, 0))
+    assert rate == pytest.approx(0.7, rel=0.05) and often == pytest.approx(0.002, rel=0.05)
+
+
+def test_ids_beside_a_missing_one_stay_exact(spark):
+    docs = spark.createDataFrame([(None, "a"), (2**60 + 1, "b")], "doc_id long, text string")
+    assert {r.doc_id for r in toxicity.toxic_passages(docs, toxicity.Model({})).collect()} == {None, 2**60 + 1}
+
+
 def test_archives_convert_and_keep_every_byte(spark, tmp_path):
     def arc(version, pages):
         more = " 200 - - 0 x.arc" if version == 2 else ""
