@@ -14,7 +14,7 @@ from storepulse.operators import enrich as en
 from storepulse.operators import inventory as inv
 from storepulse.operators import planning as pl
 from storepulse.operators import quality as qa
-from storepulse.operators import sla
+from storepulse.operators import riders, shelf, sla, transfers
 from storepulse.session import work_folder
 from storepulse.sources import Tables
 
@@ -185,6 +185,28 @@ def restock_cadence(spark: SparkSession, root: str) -> DataFrame:
     return inv.restock_cadence(t.inventory_stock, t.products)
 
 
+def stock_transfer_plan(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return transfers.stock_transfer_plan(t.inventory_stock, t.order_items, t.delivery_orders, t.dark_stores)
+
+
+def batch_expiry(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return shelf.batch_expiry(t.inventory_stock, t.products, t.order_items, t.delivery_orders)
+
+
+# --- riders -----------------------------------------------------------------
+
+def rider_staffing(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return riders.rider_staffing(t.delivery_orders, t.riders)
+
+
+def rider_efficiency(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return riders.rider_efficiency(t.delivery_orders, t.dark_stores, t.weather_traffic_flags)
+
+
 # --- enrichment and lookups -------------------------------------------------
 
 def orders_with_conditions(spark: SparkSession, root: str) -> DataFrame:
