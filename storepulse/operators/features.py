@@ -31,15 +31,11 @@ def zone_hour_conditions(flags: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("flag_reports"))
 
 
-def order_features(orders: DataFrame, stores: DataFrame, flags: DataFrame,
-                   items: DataFrame) -> DataFrame:
-    """Distinct order rows with features known at order time (never delivery
-    times): store, hour, weekday, promise minutes, traffic index, rain,
-    store-hour load, load above 15, basket lines and units.
+def order_conditions(orders: DataFrame, stores: DataFrame, flags: DataFrame) -> DataFrame:
+    """Distinct order rows of a store with the traffic (index), rain and load of their store-hour.
 
-    Load and conditions are combined per store-hour first (aggregates only),
-    so the order rows meet them in one join and their baskets in another.
-    """
+    Load and conditions are combined per store-hour first (aggregates only), so the order rows meet them in one
+    join."""
     with_store = orders.where(F.col("store_id").isNotNull())
     base = with_store.distinct()
     keyed = base.select("*", order_date().alias("order_date"), order_hour().alias("order_hour"))
@@ -48,11 +44,22 @@ def order_features(orders: DataFrame, stores: DataFrame, flags: DataFrame,
                 .join(zone_hour_conditions(flags), ["zone", "order_date", "order_hour"], "left")
                 .select("store_id", "order_date", "order_hour", "concurrent_orders",
                         "traffic_index", "rain"))
+    return keyed.join(per_hour, ["store_id", "order_date", "order_hour"], "left").fillna(
+        {"traffic_index": UNKNOWN_TRAFFIC, "rain": 0, "concurrent_orders": 0})
+
+
+def order_features(orders: DataFrame, stores: DataFrame, flags: DataFrame,
+                   items: DataFrame) -> DataFrame:
+    """Distinct order rows with features known at order time (never delivery
+    times): store, hour, weekday, promise minutes, traffic index, rain,
+    store-hour load, load above 15, basket lines and units.
+
+    The order rows meet load and conditions in one join and their baskets in another.
+    """
     baskets = items.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("basket_lines"),
         F.coalesce(F.sum("quantity"), F.lit(0)).alias("basket_units"))
-    joined = (keyed.join(per_hour, ["store_id", "order_date", "order_hour"], "left")
-              .join(baskets, "order_id", "left"))
+    joined = order_conditions(orders, stores, flags).join(baskets, "order_id", "left")
     promise = F.timestamp_diff("SECOND", F.col("order_time"), F.col("promised_delivery_time")) / 60.0
     return joined.select(
         "order_id", "store_id", "order_time", "promised_delivery_time", "actual_delivery_time",

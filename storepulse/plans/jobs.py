@@ -404,6 +404,13 @@ def breach_risk_model(spark: SparkSession, root: str) -> DataFrame:
     return job(t.delivery_orders, t.dark_stores, t.weather_traffic_flags, t.order_items)
 
 
+def quote_delivery_promises(spark: SparkSession, root: str) -> DataFrame:
+    from storepulse.operators.models import quote_delivery_promises as job
+
+    t = _t(spark, root)
+    return job(t.delivery_orders, t.dark_stores, t.weather_traffic_flags)
+
+
 def expected_breach_agreement(spark: SparkSession, root: str) -> DataFrame:
     from storepulse.operators.models import expected_breach_agreement as job
 

@@ -207,3 +207,19 @@ def test_running_totals_match_prefix_sums(t):
     for r in sorted(items.collect(), key=lambda r: r.customer_id):
         assert got[r.customer_id] == before
         before += r.w
+
+
+def test_quotes_are_short_and_kept(t):
+    quotes = models.quote_delivery_promises(t.delivery_orders, t.dark_stores, t.weather_traffic_flags)
+    delivered = t.delivery_orders.where("store_id is not null and actual_delivery_time is not null").distinct()
+    cutoff = F.lit("2026-06-17").cast("date").cast("timestamp_ntz")
+    assert quotes.count() == delivered.where(F.col("order_time") >= cutoff).count()
+    kept, mean = quotes.agg(F.avg((F.col("actual_minutes") <= F.col("promise_minutes")).cast("int")), F.avg("promise_minutes")).first()
+    minutes = F.timestamp_diff("MICROSECOND", F.col("order_time"), F.col("actual_delivery_time")) / 60e6
+    single = delivered.where(F.col("order_time") < cutoff).agg(F.ceil(F.percentile(minutes, F.lit(0.9)))).first()[0]
+    assert kept >= 0.87 and mean <= 0.9 * single
+    at_once = F.when((F.col("order_time") >= cutoff) & F.col("actual_delivery_time").isNotNull(), F.col("order_time")).otherwise(
+        F.col("actual_delivery_time"))
+    blind = models.quote_delivery_promises(t.delivery_orders.withColumn("actual_delivery_time", at_once), t.dark_stores, t.weather_traffic_flags)
+    quoted = quotes.select("order_id", F.col("promise_minutes").alias("p"))
+    assert blind.join(quoted, "order_id").where("promise_minutes <> p").isEmpty()   # no quote depends on its own delivery
