@@ -2,7 +2,7 @@
 check, the validated parent-first load and its resumable rerun, and the
 split of each table into clean and quarantined rows.
 
-Stored tables are versioned (see :mod:`storepulse.sources.versioned`): a
+Loaded tables are versioned (see :mod:`storepulse.sources.versioned`): a
 load appends a committed version per table, and nothing written by an
 interrupted run becomes visible.
 """
@@ -21,6 +21,7 @@ from storepulse.schemas import FOREIGN_KEYS, PRIMARY_KEYS, SCHEMAS, TABLES, conf
 from storepulse.session import work_folder
 from storepulse.sources import versioned
 from storepulse.sources.csv import read_csv, read_csv_amounts_as_text, write_csv
+from storepulse.sources.folders import write_in_place_of
 
 
 def _blank_as_null(df: DataFrame) -> DataFrame:
@@ -39,34 +40,16 @@ def same_rows(a: DataFrame, b: DataFrame) -> bool:
     return nets.where(F.col("_sp_net") != 0).isEmpty()
 
 
-def csv_folder(spark: SparkSession, out_root: str, table: str) -> str | None:
-    """Folder of the table's current CSV export under ``out_root``."""
-    table_root = os.path.join(out_root, table)
-    entries = versioned.log(spark, table_root)
-    return versioned.data_path(table_root, entries[-1]["version"]) if entries else None
-
-
 def export_tables_csv(tables: Mapping[str, DataFrame], out_root: str) -> DataFrame:
-    """Write every table as a CSV folder with a header under ``out_root`` and
-    check that reading it back with the declared schema gives the same rows.
-
-    Each export is a new committed version of ``out_root/<table>``, which
-    replaces the previous export for readers.
-    """
+    """Write every table as a CSV folder ``out_root/<table>`` with a header, in place of an earlier export, and
+    check that reading it back with the declared schema gives the same rows."""
     results = []
-    spark = None
+    spark = next(iter(tables.values())).sparkSession
     for table in TABLES:
         df = tables[table]
-        spark = df.sparkSession
-        table_root = os.path.join(out_root, table)
-        version = versioned.new_version()
-        path = versioned.data_path(table_root, version)
-        write_csv(df, path)
-        back = read_csv(spark, path, table)
-        rows = df.count()
-        equal = same_rows(_blank_as_null(df), _blank_as_null(back))
-        versioned.commit(spark, table_root, version, "replace", rows, note="csv")
-        results.append((table, rows, equal))
+        path = os.path.join(out_root, table)
+        write_in_place_of(spark, path, lambda folder: write_csv(df, folder))
+        results.append((table, df.count(), same_rows(_blank_as_null(df), _blank_as_null(read_csv(spark, path, table)))))
     schema = "table_name string, rows_written bigint, round_trip_equal boolean"
     return spark.createDataFrame(results, schema)
 

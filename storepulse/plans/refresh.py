@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from storepulse.plans import jobs
-from storepulse.sources import versioned
+from storepulse.sources.folders import write_in_place_of
 from storepulse.sources.jdbc import read_jdbc_count, write_jdbc
 
 # The six operations reports, in the order they are refreshed.
@@ -22,23 +22,18 @@ REPORTS = {
 
 
 def ops_reports_refresh(spark: SparkSession, root: str, out_root: str) -> DataFrame:
-    """Recompute every report over the tables under ``root`` and commit each
-    as the new version of ``out_root/<report>``, in the report's row order.
-
-    Reports are aggregates (one row per store, level or bucket, or a top-20),
-    so each is written as a single ordered file.
-    """
+    """Recompute every report over the tables under ``root`` and store each as ``out_root/<report>``, in place of
+    its earlier content. Files and the rows within them follow the report's order (see :func:`read_report`)."""
     written = []
     for name, job in REPORTS.items():
-        rows = versioned.replace(job(spark, root).coalesce(1), os.path.join(out_root, name),
-                                 source=root)
-        written.append((name, rows))
+        write_in_place_of(spark, os.path.join(out_root, name), job(spark, root).write.parquet)
+        written.append((name, read_report(spark, out_root, name).count()))
     return spark.createDataFrame(written, "report string, rows_written bigint")
 
 
-def read_report(spark: SparkSession, out_root: str, report: str) -> DataFrame | None:
-    """The current stored version of a refreshed report."""
-    return versioned.read_latest(spark, os.path.join(out_root, report))
+def read_report(spark: SparkSession, out_root: str, report: str) -> DataFrame:
+    """A stored report in its own order, however many files hold it."""
+    return spark.read.parquet(os.path.join(out_root, report)).orderBy("_metadata.file_name", "_metadata.row_index")
 
 
 def write_reports_jdbc(spark: SparkSession, root: str, url: str, batch: int = 5000,

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storepulse.schemas import MONEY_COLUMNS, SCHEMAS
+from storepulse.sources.csv_records import csv_records
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
@@ -38,16 +39,24 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.options(**_OPTIONS).mode(mode).csv(path)
 
 
-def _reader(spark: SparkSession, schema: T.StructType, table: str):
-    """Only text can hold line breaks; without any, Spark splits large files."""
+def _largest_file(spark: SparkSession, path: str) -> int:
+    return spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0] or 0
+
+
+def _read(spark: SparkSession, schema: T.StructType, table: str, path: str) -> DataFrame:
+    """Records end at line breaks where no column is text. Otherwise a file is read whole by one task if it fits into
+    one block, and by several tasks (see :mod:`storepulse.sources.csv_records`) if not."""
+    options = {**_OPTIONS, "mode": "FAILFAST"}
     text = any(isinstance(f.dataType, T.StringType) for f in SCHEMAS[table].fields)
-    return (spark.read.schema(schema).options(**_OPTIONS)
-            .option("multiLine", str(text).lower()).option("mode", "FAILFAST"))
+    if text and _largest_file(spark, path) > spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes():
+        record = F.from_csv("record", ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema), options)
+        return csv_records(spark, path).select(record.alias("row")).select("row.*")
+    return spark.read.schema(schema).options(**options).option("multiLine", str(text).lower()).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read a CSV folder of one operational table with its declared types."""
-    return _reader(spark, SCHEMAS[table], table).csv(path)
+    return _read(spark, SCHEMAS[table], table, path)
 
 
 def read_csv_amounts_as_text(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -56,14 +65,14 @@ def read_csv_amounts_as_text(spark: SparkSession, path: str, table: str) -> Data
     money = {column for t, column in MONEY_COLUMNS if t == table}
     schema = T.StructType([T.StructField(f.name, T.StringType() if f.name in money else f.dataType)
                            for f in SCHEMAS[table].fields])
-    return _reader(spark, schema, table).csv(path)
+    return _read(spark, schema, table, path)
 
 
 def read_csv_text(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read a CSV folder of one table with every declared column as text, for
     checks that must see values before they are cast."""
     schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in SCHEMAS[table].fields])
-    return _reader(spark, schema, table).csv(path)
+    return _read(spark, schema, table, path)
 
 
 def read_raw_orders_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -41,6 +41,37 @@ def test_export_reports_equal_round_trips(spark, scratch):
     assert all(eq for _, eq in got.values())
 
 
+def test_a_second_export_is_all_that_readers_find(spark, scratch):
+    t = tables(spark)
+    loading.export_tables_csv(t, scratch)
+    few = {name: df.limit(1) for name, df in t.items()}
+    loading.export_tables_csv(few, scratch)
+    for name in TABLES:
+        assert spark.read.csv(os.path.join(scratch, name), header=True).count() == 1
+    assert len(os.listdir(os.path.join(scratch, "_replaced"))) == len(TABLES)
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_quoted_line_breaks_survive_at_block_borders(spark, scratch, end):
+    # Made-up names with quotes, commas and line breaks, among them one longer than several blocks.
+    names = [['Tea, "green"', "Two\nlines", '"', "\n\n", "a\r\nb", 'x"\n"y', "plain", None][i % 8] for i in range(600)]
+    names[300] = "long\n" * 400
+    with open(os.path.join(scratch, "p.csv"), "w", newline="") as fh:
+        fh.write("product_id,product_name,category,shelf_life_days,unit_cost,price" + end)
+        for i, name in enumerate(names):
+            fh.write(f"{i}," + ("" if name is None else '"' + name.replace('"', '""') + '"') + f",c,,1.00,2.00{end}")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    try:
+        df = read_csv(spark, os.path.join(scratch, "p.csv"), "products")
+        assert df.rdd.getNumPartitions() > 8
+        assert {r.product_id: r.product_name for r in df.collect()} == dict(enumerate(names))
+        assert df.count() == 600
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
 def test_raw_orders_csv(spark, scratch):
     path = os.path.join(scratch, "raw.csv")
     # Made-up rows in the float-typed layout: rider 12.0, nine fractional digits, noisy amounts.
