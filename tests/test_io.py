@@ -9,11 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from storepulse.operators.feed import current_orders
-from storepulse.plans import loading
+from storepulse.operators.quality import constraint_report
+from storepulse.plans import loading, raw_files
 from storepulse.plans.merge import read_orders_table, upsert_orders
 from storepulse.schemas import SCHEMAS, TABLES
-from storepulse.sources import versioned
+from storepulse.sources import Tables, versioned
 from storepulse.sources.csv import read_csv, read_raw_orders_csv, write_csv
+from storepulse.sources.folders import write_in_place_of
 from tests.fixture import tables
 
 
@@ -190,3 +192,29 @@ def test_upsert_is_idempotent_and_order_free(spark, scratch):
     assert loading.same_rows(one, current_orders(feed))
     assert one.count() == 22
     assert one.where("order_id = 4").first().actual_delivery_time is not None
+
+
+def test_what_refers_to_a_row_set_aside_is_set_aside(spark, scratch):
+    t = tables(spark)
+    # Made up: store 2's zone is too long, rider 2 is unknown, and one order comes twice.
+    t["dark_stores"] = t["dark_stores"].withColumn("zone", F.when(F.col("store_id") == 2, "Z" * 51).otherwise(F.col("zone")))
+    orders = t["delivery_orders"].withColumn("rider_id", F.when(F.col("order_id") == 3, 2))
+    t["delivery_orders"] = orders.unionByName(orders.where("order_id = 4"))
+    t["products"] = t["products"].withColumn("price", F.when(F.col("product_id") == 3, F.lit("1.005")).otherwise(F.col("price").cast("string")))
+    csv_root, out = _csvs(spark, scratch, t), os.path.join(scratch, "out")
+
+    def stored(name):
+        return {r[0] for r in Tables(spark, os.path.join(out, "tables")).all()[name].collect()}
+    for _ in range(2):   # a second run changes nothing
+        health = raw_files.raw_files_to_reports(spark, csv_root, out)
+        assert stored("dark_stores") == {1, 3} and stored("products") == {1, 2}
+        assert stored("delivery_orders") == {1, 2, 4, 5, 6, 7, 21, 22}
+        assert stored("order_items") == {1, 2, 3, 7} and stored("inventory_stock") == {1, 2, 3}
+        aside = spark.read.parquet(os.path.join(out, "set_aside", "delivery_orders"))
+        assert aside.count() == 14 and {r.table_name for r in aside.collect()} == {"delivery_orders"}
+        report = constraint_report(Tables(spark, os.path.join(out, "tables")).all())
+        assert report.where("violations > 0").isEmpty()
+        assert [r.store_id for r in health.collect()] == [1]
+    with pytest.raises(ValueError):
+        write_in_place_of(spark, os.path.join(out, "tables"), lambda folder: int("no folder"))
+    assert stored("products") == {1, 2}
