@@ -16,14 +16,20 @@ from storepulse.operators.feed import current_orders
 AS_OF = "2026-06-30"
 
 
-def daily_sales(items: DataFrame, orders: DataFrame) -> DataFrame:
-    """Units sold per (store_id, product_id, day): each order line once, with the store and date of its order's current row.
+def lines_with_orders(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """(store_id, order_time, product_id, quantity) of every order line with units, each once, with its order's current row.
 
     Lines and orders are both partitioned by order, so that they are deduplicated and joined in one shuffle."""
-    lines = (items.where("quantity > 0 and product_id is not null").select("order_id", "order_item_id", "product_id", "quantity")
+    lines = (items.where("quantity > 0").select("order_id", "order_item_id", "product_id", "quantity")
              .repartition("order_id").groupBy("order_id", "order_item_id").agg(F.min("product_id").alias("product_id"), F.min("quantity").alias("quantity")))
-    heads = current_orders(orders).where("store_id is not null").select("order_id", "store_id", order_date().alias("day"))
-    return lines.join(heads, "order_id").groupBy("store_id", "product_id", "day").agg(F.sum("quantity").alias("units"))
+    heads = current_orders(orders).where("store_id is not null").select("order_id", "store_id", "order_time")
+    return lines.join(heads, "order_id").drop("order_id", "order_item_id")
+
+
+def daily_sales(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Units sold per (store_id, product_id, day)."""
+    return (lines_with_orders(items.where("product_id is not null"), orders)
+            .groupBy("store_id", "product_id", order_date().alias("day")).agg(F.sum("quantity").alias("units")))
 
 
 def _first_in_first_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,9 +67,9 @@ def _first_in_first_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         yield result()
 
 
-def batch_expiry(stock: DataFrame, products: DataFrame, items: DataFrame, orders: DataFrame,
-                 as_of: str | dt.date = AS_OF) -> DataFrame:
-    """Per restocked batch: units used by ``as_of``, units that expired before it and units left.
+def batch_fates(stock: DataFrame, products: DataFrame, items: DataFrame, orders: DataFrame,
+                as_of: str | dt.date = AS_OF) -> DataFrame:
+    """Per restocked batch: units used by ``as_of``, units that expired before it, units left, and its last usable day.
 
     A batch can be used from the day it arrives until its product's shelf life is over, without end where that is
     unknown. Each day's batches arrive first; then sales and write-offs (negative restocks) use the oldest usable
@@ -92,4 +98,38 @@ def batch_expiry(stock: DataFrame, products: DataFrame, items: DataFrame, orders
     return walked.mapInArrow(_first_in_first_out, walked.schema).select(
         "stock_id", "store_id", "product_id", F.date_from_unix_date("day").alias("stock_in_date"), F.col("units").cast("int").alias("quantity"),
         F.col("used").alias("used_units"), F.when(expired, rest).otherwise(0).alias("expired_units"),
-        F.when(expired, 0).otherwise(rest).alias("left_units"))
+        F.when(expired, 0).otherwise(rest).alias("left_units"), F.date_from_unix_date(F.col("last_day").cast("int")).alias("last_day"))
+
+
+def batch_expiry(stock: DataFrame, products: DataFrame, items: DataFrame, orders: DataFrame,
+                 as_of: str | dt.date = AS_OF) -> DataFrame:
+    """Per restocked batch: units used, expired and left as of a day (see :func:`batch_fates`)."""
+    return batch_fates(stock, products, items, orders, as_of).drop("last_day")
+
+
+def store_accounts(stock: DataFrame, products: DataFrame, items: DataFrame, orders: DataFrame,
+                   as_of: str | dt.date = AS_OF) -> DataFrame:
+    """Per store and month up to ``as_of``: amounts charged, cost of the goods sold and of those expired, units whose
+    cost is unknown, and the profit left.
+
+    Sold and expired units are summed per store, month and product before they meet the product costs.
+    """
+    placed = order_date() <= F.lit(str(as_of)).cast("date")
+    month = F.trunc("day", "month").alias("month")
+    money = "decimal(28,2)"
+    nothing = F.lit(None).cast("bigint")
+    charged = (current_orders(orders).where(F.col("store_id").isNotNull() & placed).withColumn("day", order_date())
+               .groupBy("store_id", month).agg(F.sum("order_value").cast(money).alias("charged")))
+    sold = (lines_with_orders(items, orders).where(placed).withColumn("day", order_date())
+            .groupBy("store_id", month, "product_id").agg(F.sum("quantity").alias("sold")).withColumn("expired", nothing))
+    expired = (batch_fates(stock, products, items, orders, as_of).where("expired_units > 0").withColumn("day", F.col("last_day"))
+               .groupBy("store_id", month, "product_id").agg(F.sum("expired_units").alias("expired")).withColumn("sold", nothing))
+    costs = products.groupBy("product_id").agg(F.min("unit_cost").alias("unit_cost"))
+    goods = (sold.unionByName(expired).join(costs, "product_id", "left").groupBy("store_id", "month").agg(
+        *[F.sum(F.col(units).cast("decimal(18,0)") * F.col("unit_cost")).cast(money).alias(cost) for units, cost in (("sold", "goods_cost"), ("expired", "waste_cost"))],
+        F.sum(F.when(F.col("unit_cost").isNull(), F.coalesce("sold", "expired"))).alias("uncosted_units")))
+    amounts = ["charged", "goods_cost", "waste_cost"]
+    return (charged.join(goods, ["store_id", "month"], "full")
+            .select("store_id", "month", *[F.coalesce(c, F.lit(0).cast(money)).alias(c) for c in amounts],
+                    F.coalesce("uncosted_units", F.lit(0)).cast("bigint").alias("uncosted_units"))
+            .withColumn("profit", (F.col("charged") - F.col("goods_cost") - F.col("waste_cost")).cast(money)))

@@ -14,7 +14,7 @@ from storepulse.operators import enrich as en
 from storepulse.operators import inventory as inv
 from storepulse.operators import planning as pl
 from storepulse.operators import quality as qa
-from storepulse.operators import riders, shelf, sla, transfers
+from storepulse.operators import baskets, conditions, riders, shelf, sla, transfers
 from storepulse.session import work_folder
 from storepulse.sources import Tables
 
@@ -195,6 +195,11 @@ def batch_expiry(spark: SparkSession, root: str) -> DataFrame:
     return shelf.batch_expiry(t.inventory_stock, t.products, t.order_items, t.delivery_orders)
 
 
+def store_accounts(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return shelf.store_accounts(t.inventory_stock, t.products, t.order_items, t.delivery_orders)
+
+
 # --- riders -----------------------------------------------------------------
 
 def rider_staffing(spark: SparkSession, root: str) -> DataFrame:
@@ -245,6 +250,16 @@ def expected_delivery(spark: SparkSession, root: str) -> DataFrame:
     return en.expected_delivery(t.delivery_orders, t.dark_stores, t.weather_traffic_flags)
 
 
+def clean_condition_feed(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return conditions.clean_condition_feed(t.weather_traffic_flags, t.dark_stores)
+
+
+def late_order_causes(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return conditions.late_order_causes(t.delivery_orders, t.dark_stores, t.weather_traffic_flags)
+
+
 def customer_city_mix(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return en.customer_city_mix(t.delivery_orders, t.customers, t.dark_stores)
@@ -289,6 +304,19 @@ def top_products_per_store(spark: SparkSession, root: str) -> DataFrame:
     return dm.top_products_per_store(t.order_items, t.delivery_orders)
 
 
+def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    return baskets.customer_retention(_t(spark, root).delivery_orders)
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    return baskets.products_bought_together(_t(spark, root).order_items)
+
+
+def discount_cannibalisation(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return baskets.discount_cannibalisation(t.order_items, t.products)
+
+
 # --- constraints and table checks -------------------------------------------
 
 def check_primary_keys(spark: SparkSession, root: str) -> DataFrame:

@@ -75,6 +75,25 @@ def test_batches_are_followed_day_by_day(spark, data):
     assert len(found) == len(expected)
 
 
+def test_accounts_add_up(spark, data):
+    products, stock, orders, items = data
+    products = [(*p[:4], Decimal("1.25") if p[0] != 2 else None, None) for p in products]
+    until = DAY + dt.timedelta(days=9)
+    f = frames(spark, products, stock, orders, items)
+    charged = sum(5 for o in set(orders) if o[2] and o[4].date() <= until)
+    known, unknown = [1, 3, 4], [2, 5, None]
+    sold = [(i[2], i[3]) for i in set(items) if i[3] and orders[i[1]][2] and orders[i[1]][4].date() <= until]
+    expired = [(r.product_id, r.expired_units) for r in shelf.batch_expiry(**f, as_of=until).collect()]
+    assert sum(n for _, n in expired) > 0
+    found = shelf.store_accounts(**f, as_of=until).collect()
+    assert sum(r.charged for r in found) == charged
+    assert sum(r.goods_cost for r in found) == Decimal("1.25") * sum(n for p, n in sold if p in known)
+    assert sum(r.waste_cost for r in found) == Decimal("1.25") * sum(n for p, n in expired if p in known)
+    assert sum(r.uncosted_units for r in found) == sum(n for p, n in sold + expired if p in unknown)
+    assert all(r.profit == r.charged - r.goods_cost - r.waste_cost for r in found)
+    assert {(r.store_id, r.month) for r in found} >= {(1, DAY), (2, DAY)}   # and the month before, where stock was no longer usable on arrival
+
+
 def test_transfers_follow_single_units(spark):
     rng = random.Random(2)
     stores = [(i, rng.choice(["A", "B", None]), f"Z{i}", 1, DAY) for i in range(14)]
