@@ -14,7 +14,7 @@ from storepulse.operators import enrich as en
 from storepulse.operators import inventory as inv
 from storepulse.operators import planning as pl
 from storepulse.operators import quality as qa
-from storepulse.operators import baskets, conditions, riders, shelf, sla, transfers
+from storepulse.operators import baskets, conditions, riders, rosters, shelf, sla, transfers
 from storepulse.session import work_folder
 from storepulse.sources import Tables
 
@@ -207,6 +207,15 @@ def rider_staffing(spark: SparkSession, root: str) -> DataFrame:
     return riders.rider_staffing(t.delivery_orders, t.riders)
 
 
+def rider_shift_plan(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return rosters.rider_shift_plan(t.delivery_orders, t.riders)
+
+
+def breach_level_shifts(spark: SparkSession, root: str) -> DataFrame:
+    return rosters.breach_level_shifts(_t(spark, root).delivery_orders)
+
+
 def rider_efficiency(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return riders.rider_efficiency(t.delivery_orders, t.dark_stores, t.weather_traffic_flags)
