@@ -192,7 +192,7 @@ def expected_breach_agreement(orders: DataFrame, stores: DataFrame, flags: DataF
     effects.  Rows are the rows of that expectation (an order row per
     matching condition row) that have an expectation and whose order
     (id, store, order and promise time) has a delivered row; each is
-    compared with that delivery.  Per store: rows, expected and actual
+    compared with that delivery, the last one where several are recorded.  Per store: rows, expected and actual
     breaches, rows where both agree, and the agreement share.
     """
     from storepulse.operators.enrich import expected_delivery
@@ -201,10 +201,10 @@ def expected_breach_agreement(orders: DataFrame, stores: DataFrame, flags: DataF
         "store_id", F.col("effect_minutes").alias("effect"))
     expected = expected_delivery(orders, stores, flags, effects).where(
         F.col("expected_breach").isNotNull())
-    actual = orders.select("order_id", "store_id", "order_time", "promised_delivery_time",
-                           "actual_delivery_time").where(F.col("actual_delivery_time").isNotNull())
     keys = ["order_id", "store_id", "order_time", "promised_delivery_time"]
-    scored = expected.join(actual.dropDuplicates(keys), keys, "inner").withColumn(
+    actual = (orders.where(F.col("actual_delivery_time").isNotNull()).groupBy(*keys)
+              .agg(F.max("actual_delivery_time").alias("actual_delivery_time")))
+    scored = expected.join(actual, keys, "inner").withColumn(
         "_late", F.col("actual_delivery_time") > F.col("promised_delivery_time"))
     return scored.groupBy("store_id").agg(
         F.count(F.lit(1)).alias("rows"),
