@@ -38,7 +38,8 @@ def _targets(sizes: DataFrame) -> DataFrame:
 
 
 def mixed(docs: DataFrame, seed: int = 0) -> DataFrame:
-    """``docs`` with size, source_size, target, copies and taken (words the mix takes).
+    """doc_id, source, size, source_size, target, copies and taken (words the mix takes) of every row of ``docs``, which
+    stands whole in ``document``, whatever its columns are called.
 
     Every document gets the whole copies that its source's target over size holds. The
     remainder is its chance p of one more: documents rank by the odds of a random number
@@ -48,7 +49,7 @@ def mixed(docs: DataFrame, seed: int = 0) -> DataFrame:
     ``seed`` alone, so reruns agree. Null texts have size 0 and are never repeated; a null
     source is a source; rows that repeat a doc_id are drawn alike; empty tables give none.
     """
-    sized = docs.withColumn("size", n_words(F.col("text")))
+    sized = docs.select("doc_id", "source", n_words(F.col("text")).alias("size"), F.struct("*").alias("document"))
     small = stored(sized.select("doc_id", "source", "size"), "sizes")
     sources = stored(_targets(small.groupBy("source").agg(F.sum("size").alias("source_size"))), "sources")
     extra = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
