@@ -68,14 +68,17 @@ def sampled_breach_by_store(orders: DataFrame, fraction: float = 0.1, seed: int
 def stratified_order_sample(orders: DataFrame, k: int = 100, seed: int = 42) -> DataFrame:
     """``min(k, n)`` order rows per store, uniformly without replacement.
 
-    Each row gets a pseudo-random key from a seeded hash of its own columns,
-    and the k smallest keys of each store are kept.  Identical rows share a
-    key and are interchangeable, so the sample is the same on every run and
-    every partitioning.  The ``row_number() <= k`` filter is planned as a
-    per-partition group limit before the shuffle, so a store holding most of
-    the rows still sends only k rows per map task.
+    Each row, and each copy of it by itself, gets a pseudo-random key from a seeded hash of its columns, and the k smallest
+    keys of each store are kept, so the sample is the same on every run and every partitioning. Keys are drawn from
+    hashes and numbers of copies alone; the rows themselves are only read to find those chosen.
     """
-    keyed = orders.where(F.col("store_id").isNotNull()).withColumn(
-        "_key", F.xxhash64(F.lit(seed), *[F.col(c) for c in ORDER_COLUMNS]))
-    w = Window.partitionBy("store_id").orderBy("_key")
-    return keyed.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= k).select(*ORDER_COLUMNS)
+    row = F.xxhash64(*ORDER_COLUMNS)
+    rows = orders.where(F.col("store_id").isNotNull()).select(*ORDER_COLUMNS, row.alias("_row"))
+    w = Window.partitionBy("store_id").orderBy("_key", "_row")
+    chosen = (rows.groupBy("store_id", "_row").agg(F.count("*").alias("_n"))
+              .select("store_id", "_row", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_n"))).alias("_copy"))
+              .withColumn("_key", F.xxhash64(F.lit(seed), "_row", "_copy"))
+              .withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= k)
+              .groupBy("store_id", "_row").agg(F.count("*").alias("_times")))
+    return (rows.join(chosen, ["store_id", "_row"]).select(*ORDER_COLUMNS, "_times").distinct()
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_times")))).select(*ORDER_COLUMNS))

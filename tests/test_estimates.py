@@ -74,6 +74,14 @@ def test_stratified_sample_size_and_membership(t):
     assert s.exceptAll(again).isEmpty() and again.exceptAll(s).isEmpty()
 
 
+def test_copies_enter_the_sample_one_by_one(t):
+    one = t.delivery_orders.where("store_id is not null").limit(1).withColumns({"order_id": F.lit(-1).cast("bigint"), "store_id": F.lit(1).cast("bigint")})
+    others = one.select(*[c for c in one.columns if c != "order_id"], F.explode(F.expr("sequence(1L, 1000L)")).alias("order_id"))
+    copies = others.withColumn("order_id", F.lit(-1).cast("bigint"))
+    sample = est.stratified_order_sample(others.unionByName(copies)).collect()
+    assert len(sample) == 100 and 30 < sum(r.order_id == -1 for r in sample) < 70
+
+
 def test_sampled_rate_close_to_full_rate(t):
     o = t.delivery_orders
     got = {r.store_id: r for r in est.sampled_breach_by_store(o).collect()}
