@@ -40,11 +40,12 @@ def _split(block: bytes) -> tuple[bytes, bytes]:
     return (block[:at.end()], block[at.end():]) if at else (block, b"")
 
 
-def arc_entries(archive: BinaryIO) -> Iterator[tuple]:
+def arc_entries(archive: BinaryIO, name: str = "") -> Iterator[tuple]:
     """The documents of one ARC file as RECORD rows. The first record names the version and so
     the fields of all header lines; each body has its declared length. Identifiers follow
-    from the record's header line and content, so that a rerun gives the same ones."""
-    fields = ARC_FIELDS[b"1"]
+    from the archive's ``name``, the record's place in it and its content, so that a rerun gives
+    the same ones and equal records differ."""
+    fields, place = ARC_FIELDS[b"1"], 0
     while line := archive.readline():
         if not line.strip():
             continue
@@ -61,12 +62,13 @@ def arc_entries(archive: BinaryIO) -> Iterator[tuple]:
             raise ValueError(f"the archive ends within a record: {line[:200]!r}")
         head, payload = _split(block)
         d = entry["date"].ljust(14, "0")
-        key = hashlib.sha1(line + block).hexdigest()
+        key = hashlib.sha1(f"{name}\n{place}\n".encode() + line + block).hexdigest()
+        place += 1
         yield (f"urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, key)}", parts[0].decode("utf-8", "replace"),
                f"{d[:4]}-{d[4:6]}-{d[6:8]}T{d[8:10]}:{d[10:12]}:{d[12:14]}Z", entry["mime"], head, payload, _sha1(payload))
 
 
-def warc_entries(archive: BinaryIO) -> Iterator[tuple]:
+def warc_entries(archive: BinaryIO, name: str = "") -> Iterator[tuple]:
     """(type, record_id, refers_to, url, digest, head, payload) of every record of a WARC file."""
     while line := archive.readline():
         if not line.strip():
@@ -78,7 +80,7 @@ def warc_entries(archive: BinaryIO) -> Iterator[tuple]:
             name, _, value = line.decode("utf-8", "replace").partition(":")
             fields[name.lower()] = value.strip()
         head, payload = _split(archive.read(int(fields["content-length"])))
-        digest = _sha1(payload) if fields["warc-type"] == "response" else fields["warc-payload-digest"].removeprefix("sha1:")
+        digest = fields["warc-payload-digest"].removeprefix("sha1:") if fields["warc-type"] == "revisit" else _sha1(payload)
         yield (fields["warc-type"], fields["warc-record-id"].strip("<>"), fields.get("warc-refers-to", "").strip("<>") or None,
                fields.get("warc-target-uri"), digest, head, payload)
 
@@ -87,9 +89,9 @@ def _entries(spark: SparkSession, path: str, parse, schema: str) -> DataFrame:
     names = [c.split()[0] for c in schema.split(", ")]
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for content in (c for batch in batches for c in batch.content):
+        for name, content in (c for batch in batches for c in zip(batch.path, batch.content)):
             rows, size = [], 0
-            for row in parse(_opened(content)):
+            for row in parse(_opened(content), name.rsplit("/", 1)[-1]):
                 rows.append(row)
                 size += len(row[-1] or b"") + len(row[-2] or b"")
                 if size > 8_000_000:
@@ -98,11 +100,12 @@ def _entries(spark: SparkSession, path: str, parse, schema: str) -> DataFrame:
             if rows:
                 yield pd.DataFrame(rows, columns=names)
 
-    return spark.read.format("binaryFile").load(path).select("content").mapInPandas(read, schema)
+    return spark.read.format("binaryFile").load(path).select("path", "content").mapInPandas(read, schema)
 
 
 def read_arc(spark: SparkSession, path: str) -> DataFrame:
-    """All documents of the ARC files, plain or gzipped, in a folder; archives of both versions may mix."""
+    """All documents of the ARC files, plain or gzipped, in a folder; archives of both versions may mix.
+    One file is read by one task and must be smaller than 2 GB as it is stored."""
     return _entries(spark, path, arc_entries, RECORD)
 
 
@@ -114,22 +117,25 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 def write_warc(records: DataFrame, path: str, order: str) -> None:
     """Writes RECORD rows as gzipped WARC files into a new folder.
 
-    Of records with equal payloads, the one with the least value in the column ``order`` (then
+    Of HTTP records with equal payloads, the one with the least value in the column ``order`` (then
     the least record_id) is the response; the others become revisits of it, without a
-    payload. Nulls in ``order`` come last. An empty table gives a folder without records."""
-    first = (records.groupBy("digest").agg(F.min(F.struct(F.col(order).isNull(), order, "record_id")).alias("f"), F.count("*").alias("n"))
+    payload. Nulls in ``order`` come last. Records without an HTTP head, such as DNS answers, are
+    resources of their own type. An empty table gives a folder without records."""
+    http = F.octet_length("head") > 0
+    first = (records.where(http).groupBy("digest").agg(F.min(F.struct(F.col(order).isNull(), order, "record_id")).alias("f"), F.count("*").alias("n"))
              .where("n > 1").select("digest", F.col("f.record_id").alias("first")))
-    linked = records.join(first, "digest", "left").withColumn("revisit", F.coalesce(F.col("first") != F.col("record_id"), F.lit(False)))
+    linked = records.join(first, "digest", "left").withColumn(
+        "revisit", http & F.coalesce(F.col("first") != F.col("record_id"), F.lit(False)))
     block = F.when(F.col("revisit"), F.col("head")).otherwise(F.concat("head", "payload"))
     field = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
     header = F.concat(
-        F.lit("WARC/1.0\r\n"), field("WARC-Type", F.when(F.col("revisit"), "revisit").otherwise("response")),
+        F.lit("WARC/1.0\r\n"), field("WARC-Type", F.when(F.col("revisit"), "revisit").when(http, "response").otherwise("resource")),
         field("WARC-Record-ID", F.concat(F.lit("<"), "record_id", F.lit(">"))), field("WARC-Date", F.col("date")),
         field("WARC-Target-URI", F.col("url")), field("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")),
         F.when(F.col("revisit"), F.concat(
             field("WARC-Refers-To", F.concat(F.lit("<"), "first", F.lit(">"))),
             F.lit("WARC-Profile: http://netpreserve.org/warc/1.0/revisit/identical-payload-digest\r\n"))).otherwise(""),
-        F.lit("Content-Type: application/http;msgtype=response\r\n"), field("Content-Length", F.octet_length("block").cast("string")), F.lit("\r\n"))
+        field("Content-Type", F.when(http, "application/http;msgtype=response").otherwise(F.col("mime"))), field("Content-Length", F.octet_length("block").cast("string")), F.lit("\r\n"))
     # The separator of the text writer is what ends a WARC record; the strings carry the bytes as they are.
     (linked.withColumn("block", block).select(F.concat(header.cast("binary"), "block").cast("string").alias("value"))
      .write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path))

@@ -63,7 +63,7 @@ def _postings(spark: SparkSession) -> DataFrame:
 
 
 def license_notices(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Documents (doc_id, n_words) and the notices in them (doc_id, label, start, score).
+    """Documents (row, doc_id, n_words) and the notices in them (row, label, start, score); ``row`` numbers the documents.
 
     Words are runs of letters, digits and non-ASCII characters, A-Z lower-cased. For each
     template whose key words are all there, the one with the highest inverse document frequency
@@ -71,7 +71,7 @@ def license_notices(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     are counted together. A start is a notice when its key phrase stands in a row and
     enough words are in place; it may begin before the document does (a negative start).
     The score is that share. Null and empty texts have no words
-    and no notices; rows that repeat a doc_id count as one document; other columns are ignored.
+    and no notices; rows without a doc_id or with a repeated one are documents of their own; other columns are ignored.
     """
     spark = docs.sparkSession
     vocabulary = sorted({w for t in TEMPLATES.values() for w in t.split()})
@@ -81,35 +81,36 @@ def license_notices(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
                     lambda h: h["word"].isin(vocabulary))
     may = F.arrays_overlap("words", F.array(*map(F.lit, RARE)))
     scanned = stored(docs.select("doc_id", words.alias("words")).select(
-        "doc_id", F.size("words").cast("long").alias("n_words"), F.when(may, hits).alias("hits")), "license-words")
+        F.monotonically_increasing_id().alias("row"), "doc_id", F.size("words").cast("long").alias("n_words"),
+        F.when(may, hits).alias("hits")), "license-words")
 
-    found = scanned.where("hits is not null").select("doc_id", F.explode("hits").alias("h")).select("doc_id", "h.*").distinct()
+    found = scanned.where("hits is not null").select("row", F.explode("hits").alias("h")).select("row", "h.*")
     # Looking up: per template the document's rarest key word, and the starts that it votes for.
     # A key phrase has all its words, so no notice is missed.
-    in_docs = found.select("doc_id", "word").distinct()
+    in_docs = found.select("row", "word").distinct()
     frequency = in_docs.groupBy("word").agg(F.count("*").alias("n_docs"))   # at most the templates' vocabulary
     first = {label: _within(TEMPLATES[label], phrase) for label, phrase in KEY_PHRASES.items()}
     keys = spark.createDataFrame([(k, len(set(p.split())), w, first[k] + i) for k, p in KEY_PHRASES.items() for i, w in enumerate(p.split())],
                                  "label string, different int, word string, place int")
     rarest = (in_docs.join(frequency, "word").join(keys.select("label", "different", "word").distinct(), "word")
-              .groupBy("doc_id", "label", "different").agg(F.count("*").alias("n"), F.min(F.struct("n_docs", "word")).alias("r"))
-              .where("n = different").select("doc_id", "label", F.col("r.word").alias("word")))
+              .groupBy("row", "label", "different").agg(F.count("*").alias("n"), F.min(F.struct("n_docs", "word")).alias("r"))
+              .where("n = different").select("row", "label", F.col("r.word").alias("word")))
     postings = _postings(spark)
-    starts = (found.join(rarest, ["doc_id", "word"]).join(keys.select("label", "word", "place"), ["label", "word"])
-              .select("doc_id", "label", (F.col("at") - F.col("place")).alias("start")).distinct())
+    starts = (found.join(rarest, ["row", "word"]).join(keys.select("label", "word", "place"), ["label", "word"])
+              .select("row", "label", (F.col("at") - F.col("place")).alias("start")).distinct())
     # Intersecting: the words of the notice that stand in their places from there on.
     places = F.collect_set("place")
     aligned = (starts.join(postings, "label")
-               .withColumn("at", F.col("start") + F.col("place")).join(found, ["doc_id", "at", "word"])
-               .groupBy("doc_id", "label", "start", "size").agg(places.alias("places")))
+               .withColumn("at", F.col("start") + F.col("place")).join(found, ["row", "at", "word"])
+               .groupBy("row", "label", "start", "size").agg(places.alias("places")))
     needed = F.create_map(*[F.lit(x) for item in first.items() for x in item])
     score = F.size("places") / F.col("size")
     notices = (aligned.withColumn("first", needed[F.col("label")])
                .withColumn("last", F.col("first") + F.create_map(*[F.lit(x) for label, p in KEY_PHRASES.items()
                                                                    for x in (label, len(p.split()) - 1)])[F.col("label")])
                .where(F.size(F.array_except(F.sequence("first", "last"), "places")) == 0).where(score >= LEAST_MATCH)
-               .select("doc_id", "label", "start", score.alias("score")))
-    return scanned.select("doc_id", "n_words"), notices
+               .select("row", "label", "start", score.alias("score")))
+    return scanned.select("row", "doc_id", "n_words"), notices
 
 
 def _within(template: str, phrase: str) -> int:
@@ -128,8 +129,8 @@ def scan_licenses_of(docs: DataFrame) -> DataFrame:
     documents, notices = license_notices(docs)
     base = F.col("label").isin(*BASE)
     labels = lambda c: F.array_join(F.array_sort(F.collect_set(F.substring_index(c, ":", 1))), ",")
-    of = notices.groupBy("doc_id").agg(
+    of = notices.groupBy("row").agg(
         F.count(F.when(base, 1)).alias("n_base"), F.min(F.when(base, F.col("start"))).cast("long").alias("first_word"),
         F.max(F.when(base, F.col("start"))).cast("long").alias("last_word"), labels(F.when(base, F.col("label"))).alias("base_labels"),
         labels("label").alias("labels"), F.max("score").alias("score"))
-    return documents.join(of, "doc_id", "left").na.fill({"n_base": 0, "base_labels": "", "labels": "", "score": 0.0})
+    return documents.join(of, "row", "left").drop("row").na.fill({"n_base": 0, "base_labels": "", "labels": "", "score": 0.0})

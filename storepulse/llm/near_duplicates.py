@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,16 +36,18 @@ def shingles(text: str | None, width: int) -> np.ndarray:
 
 
 def _signatures(docs: DataFrame, width: int) -> DataFrame:
-    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for doc, text in zip(batch.doc_id, batch.text):
+            sizes, same, signatures = [], [], []
+            for text in batch.column("text").to_pylist():
                 s = shingles(text, width)
-                sig = [int((s * m).min() >> np.uint64(33)) for m in _MULTIPLIERS] if len(s) else []
-                rows.append((doc, len(s), xxhash.xxh128_hexdigest(s.tobytes()), sig))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "same", "sig"])
+                sizes.append(len(s))
+                same.append(xxhash.xxh128_hexdigest(s.tobytes()))
+                signatures.append([int((s * m).min() >> np.uint64(33)) for m in _MULTIPLIERS] if len(s) else [])
+            yield pa.record_batch([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(same, pa.string()),
+                                   pa.array(signatures, pa.list_(pa.int32()))], ["doc_id", "n_shingles", "same", "sig"])
 
-    return docs.select("doc_id", "text").mapInPandas(
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         sign, "doc_id long, n_shingles long, same string, sig array<int>")
 
 

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,18 +25,24 @@ def pieces(docs: DataFrame, path: str, length: int = LENGTH, separator: int = SE
     """Every document's ids and ``separator``, cut after each ``length`` ids.
 
     Returns doc_id, piece, start, length and ids (little-endian 4-byte numbers). A null or
-    empty text gives the separator alone; repeated rows give repeated pieces."""
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    empty text gives the separator alone; repeated rows give repeated pieces, and a row without
+    a doc_id gives pieces without one."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = word_ids(path), np.array([separator], "<u4").tobytes()
         for batch in batches:
-            rows = []
-            for doc, text in zip(batch.doc_id, batch.text):
+            row, piece, parts = [], [], []
+            for i, text in enumerate(batch.column("text").to_pylist()):
                 ids = encode(text or "") + end
-                rows += [(doc, i, i * length, len(part) // 4, part) for i in range(-(-len(ids) // (4 * length)))
-                         for part in [ids[4 * length * i:4 * length * (i + 1)]]]
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
-
-    return docs.select("doc_id", "text").mapInPandas(cut, "doc_id long, piece int, start long, length long, ids binary")
+                cuts = range(0, len(ids), 4 * length)
+                row += [i] * len(cuts)
+                piece += range(len(cuts))
+                parts += [ids[at:at + 4 * length] for at in cuts]
+            yield pa.record_batch([batch.column("doc_id").take(pa.array(row, pa.int64())), pa.array(piece, pa.int32()),
+                                   pa.array([length * k for k in piece], pa.int64()), pa.array([len(p) // 4 for p in parts], pa.int64()),
+                                   pa.array(parts, pa.binary())], ["doc_id", "piece", "start", "length", "ids"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def fewest_bins(sizes: np.ndarray, capacity: int) -> int:

@@ -13,7 +13,7 @@ CORE = 0.5              # share of a group that the estimates rest on
 SPREAD = 1.354          # covariance of the nearest three quarters of normal data over that of the nearest half; CUT is in its scale
 STEPS = 4               # of concentrating the estimates
 CUT = 40.0              # squared distance from which a document is rejected
-LEAST_GROUP = 50        # smaller groups are judged by their language's estimates
+BLEND = 25              # documents that the wider estimates weigh as much as
 # Transformed statistics, and the least spread that each is given: smaller deviations are no fault.
 FEATURES = {"f_length": 0.10, "f_capitals": 0.06, "f_marks": 0.05, "f_symbols": 0.05, "f_repeats": 0.10}
 _NAMES = list(FEATURES)
@@ -68,78 +68,101 @@ def text_statistics(docs: DataFrame) -> DataFrame:
             .drop("capitals", "marks"))
 
 
-def _estimates(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Mean, Cholesky factor of the covariance and size of every group."""
-    pairs = [(a, b) for i, a in enumerate(_NAMES) for b in _NAMES[:i + 1]]
-    out = rows.groupBy(*keys).agg(F.count("*").alias("n"), *[F.avg(a).alias(f"m_{a}") for a in _NAMES],
-                                  *[F.covar_pop(a, b).alias(f"c_{a}_{b}") for a, b in pairs])
-    for a, b in pairs:
-        before = _NAMES[:_NAMES.index(b)]
+def _pairs() -> list[tuple[str, str]]:
+    """Every statistic with itself and those before it: the cells of a covariance matrix."""
+    return [(a, b) for i, a in enumerate(_NAMES) for b in _NAMES[:i + 1]]
+
+
+def _moments(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Size, means and covariances of every group."""
+    return rows.groupBy(*keys).agg(F.count("*").alias("n"), *[F.avg(a).alias(f"m_{a}") for a in _NAMES],
+                                   *[F.covar_pop(a, b).alias(f"c_{a}_{b}") for a, b in _pairs()])
+
+
+def _factored(moments: DataFrame) -> DataFrame:
+    """``moments`` with the Cholesky factor (l_) of the covariances, widened by the least spreads, in their place."""
+    out = moments
+    for a, b in _pairs():
         value = F.col(f"c_{a}_{b}") * SPREAD
-        for k in before:
+        for k in _NAMES[:_NAMES.index(b)]:
             value = value - F.col(f"l_{a}_{k}") * F.col(f"l_{b}_{k}")
         if a == b:
             value = F.sqrt(F.greatest(value, F.lit(0.0)) + FEATURES[a] ** 2)
         else:
             value = value / F.col(f"l_{b}_{b}")
         out = out.withColumn(f"l_{a}_{b}", value)
-    return out.drop(*[f"c_{a}_{b}" for a, b in pairs])
+    return out.drop(*[f"c_{a}_{b}" for a, b in _pairs()])
 
 
 def _distance(rows: DataFrame, estimates: DataFrame, keys: list[str]) -> DataFrame:
-    """``rows`` with the squared Mahalanobis distance from their group's estimates."""
-    out = rows.join(estimates, [rows[k].eqNullSafe(estimates[k]) for k in keys]).drop(*[estimates[k] for k in keys])
+    """``rows`` with the squared Mahalanobis distance from their group's estimates; null where it has none."""
+    out = rows.join(estimates, [rows[k].eqNullSafe(estimates[k]) for k in keys], "left").drop(*[estimates[k] for k in keys])
     for i, a in enumerate(_NAMES):
         value = F.col(a) - F.col(f"m_{a}")
         for k in _NAMES[:i]:
             value = value - F.col(f"l_{a}_{k}") * F.col(f"y_{k}")
         out = out.withColumn(f"y_{a}", value / F.col(f"l_{a}_{a}"))
-    return out.select(*rows.columns, "n", sum((F.col(f"y_{a}") ** 2 for a in _NAMES), F.lit(0.0)).alias("distance"))
+    return out.select(*rows.columns, sum((F.col(f"y_{a}") ** 2 for a in _NAMES), F.lit(0.0)).alias("distance"))
 
 
 def _robust(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Minimum-covariance-determinant estimates: from the documents nearest to the medians
+    """Moments of minimum covariance determinant: from the documents nearest to the medians
     on, each step keeps the CORE share nearest to the last estimates and estimates anew,
     which never makes the determinant larger. Documents with equal statistics count once, so
     that copies of one document cannot become the bulk of a group."""
     rows = stored(rows.select(*keys, *_NAMES).distinct(), "distinct-statistics")
-    middle = rows.groupBy(*keys).agg(F.count("*").alias("n"), *[F.percentile_approx(a, 0.5, 1000).alias(f"m_{a}") for a in _NAMES])
-    for i, a in enumerate(_NAMES):
-        middle = middle.withColumns({f"l_{a}_{b}": F.lit(0.0 if a != b else FEATURES[a]) for b in _NAMES[:i + 1]})
-    estimates = middle
+    estimates = rows.groupBy(*keys).agg(*[F.percentile_approx(a, 0.5, 1000).alias(f"m_{a}") for a in _NAMES])
+    for a, b in _pairs():
+        estimates = estimates.withColumn(f"l_{a}_{b}", F.lit(0.0 if a != b else FEATURES[a]))
     for _ in range(STEPS):
         near = _distance(rows, estimates, keys)
         limit = near.groupBy(*keys).agg(F.percentile_approx("distance", CORE, 1000).alias("limit"))
         core = near.join(limit, [near[k].eqNullSafe(limit[k]) for k in keys]).drop(*[limit[k] for k in keys])
-        estimates = stored(_estimates(core.where("distance <= limit"), keys), "estimates")
-    return estimates
+        moments = stored(_moments(core.where("distance <= limit"), keys), "estimates")
+        estimates = _factored(moments)
+    return moments
+
+
+def _blended(own: DataFrame, wider: dict[str, Column]) -> DataFrame:
+    """``own`` moments mixed with ``wider`` ones, which weigh as much as BLEND documents: the
+    moments of both sets of documents put together."""
+    share = F.col("n") / (F.col("n") + BLEND)
+    apart = {a: F.col(f"m_{a}") - wider[f"m_{a}"] for a in _NAMES}
+    return own.withColumns(
+        {f"m_{a}": wider[f"m_{a}"] + share * apart[a] for a in _NAMES}
+        | {f"c_{a}_{b}": share * F.col(f"c_{a}_{b}") + (1 - share) * wider[f"c_{a}_{b}"] + share * (1 - share) * apart[a] * apart[b]
+           for a, b in _pairs()})
+
+
+def _together(moments: DataFrame) -> dict[str, float]:
+    """The moments of all groups put together; zeros where there are none."""
+    n = F.sum("n")
+    mean = {a: F.sum(F.col("n") * F.col(f"m_{a}")) / n for a in _NAMES}
+    row = moments.agg(n.alias("n"), *[mean[a].alias(f"m_{a}") for a in _NAMES], *[
+        (F.sum(F.col("n") * (F.col(f"c_{a}_{b}") + F.col(f"m_{a}") * F.col(f"m_{b}"))) / n - mean[a] * mean[b]).alias(f"c_{a}_{b}")
+        for a, b in _pairs()]).first()
+    return {k: v or 0.0 for k, v in row.asDict().items()}
 
 
 def quality_verdicts(docs: DataFrame) -> DataFrame:
     """text_statistics with base_failed, distance and kept.
 
     base_failed: under 20 words, or over 30% of the words in repeated passages. The others are
-    compared with the bulk of their language and source, or of their language where that
-    group is small; null is a language and a source like others. Rows stay one to one."""
+    compared with the bulk of their language and source. The fewer documents such a group has, the more
+    its language counts in its estimates, and the whole table in those of a small language; in a small table all
+    distances shrink. Null is a language and a source like others. Rows stay one to one."""
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     rows = stored(text_statistics(docs).withColumn("base_failed", failed), "statistics")
     sound = rows.where("not base_failed")
-    fine, coarse = _robust(sound, ["lang", "source"]), _robust(sound, ["lang"])
-    own = _distance(rows, fine.where(F.col("n") >= LEAST_GROUP * CORE), ["lang", "source"]).drop("n")
-    small = fine.where(F.col("n") >= LEAST_GROUP * CORE).select(F.col("lang").alias("gl"), F.col("source").alias("gs"))
-    rest = rows.join(small, F.col("lang").eqNullSafe(F.col("gl")) & F.col("source").eqNullSafe(F.col("gs")), "left_anti")
-    wide = coarse.select(F.col("lang").alias("cl"), *[c for c in coarse.columns if c != "lang"])
-    of_language = _distance_or_none(rest, wide)
-    return own.unionByName(of_language).withColumn(
-        "kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) < CUT))
-
-
-def _distance_or_none(rows: DataFrame, wide: DataFrame) -> DataFrame:
-    """Distances from the language's estimates; null where the language has none."""
-    known = wide.withColumnRenamed("cl", "lang")
-    far = _distance(rows, known, ["lang"]).drop("n")
-    none = rows.join(wide.select("cl"), F.col("lang").eqNullSafe(F.col("cl")), "left_anti")
-    return far.unionByName(none.withColumn("distance", F.lit(None).cast("double")))
+    groups, languages = _robust(sound, ["lang", "source"]), _robust(sound, ["lang"])
+    everything = _together(languages)
+    languages = _blended(languages, {k: F.lit(v) for k, v in everything.items()})
+    wider = languages.select(*[F.col(c).alias(f"of_{c}") for c in languages.columns])
+    blended = _blended(groups.join(wider, F.col("lang").eqNullSafe(F.col("of_lang"))), {c: F.col(f"of_{c}") for c in languages.columns})
+    estimates = stored(_factored(blended.select(*groups.columns)).drop("n"), "blended")
+    known = everything["n"] / (everything["n"] + BLEND)
+    return (_distance(rows, estimates, ["lang", "source"]).withColumn("distance", F.col("distance") * known)
+            .withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) < CUT)))
 
 
 def judge_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,7 @@ from functools import lru_cache
 from unicodedata import is_normalized
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -112,15 +112,15 @@ def _counter(path: str, chunk: int, overlap: int) -> TokenCounter:
 
 def counted(docs: DataFrame, path: str, chunk: int = CHUNK, overlap: int = OVERLAP) -> DataFrame:
     """doc_id, n_bytes and n_tokens of every whole text; a null text counts as empty.
-    Rows stay one to one, repeated ones too; other columns are ignored."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    Rows stay one to one, repeated ones and those without a doc_id too; other columns are ignored."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = _counter(path, chunk, overlap)
         for batch in batches:
-            texts = batch.text.fillna("")
-            yield pd.DataFrame({"doc_id": batch.doc_id, "n_bytes": [len(t.encode()) for t in texts],
-                                "n_tokens": [counter.count(t) for t in texts]})
+            texts = [t or "" for t in batch.column("text").to_pylist()]
+            yield pa.record_batch([batch.column("doc_id"), pa.array([len(t.encode()) for t in texts], pa.int64()),
+                                   pa.array([counter.count(t) for t in texts], pa.int64())], ["doc_id", "n_bytes", "n_tokens"])
 
-    return docs.select("doc_id", "text").mapInPandas(count, "doc_id long, n_bytes long, n_tokens long")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(count, "doc_id long, n_bytes long, n_tokens long")
 
 
 @lru_cache(maxsize=2)

@@ -337,3 +337,44 @@ def test_empty_tables(spark):
                 packing.packed(packing.pieces(docs, path)),
                 embedding_links.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int"))):
         assert got.isEmpty()
+
+
+def test_rows_without_an_id_or_with_a_repeated_one_stay_apart(spark):
+    big = 2**60 + 1   # a number that floating point cannot hold
+    columns = "doc_id long, text string, lang string, source string, target double, cut int, s string, size int, copies int"
+    texts = [(None, "cc by all rights reserved"), (big, "general public license"), (7, "cc"), (7, "by cc by"), (7, "by cc by"), (None, None)]
+    docs = spark.createDataFrame([(i, t, "en", None, 1.0, 1, "s", 1, 1) for i, t in texts], columns).coalesce(1)
+    ids = sorted(i or 0 for i, _ in texts)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    for got in (tokens.counted(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")), packing.packed(packing.pieces(docs, path)),
+                near_duplicates.near_duplicates(docs), licenses.scan_licenses_of(docs), quality.quality_verdicts(docs), mixing.mixed(docs),
+                toxicity.toxic_passages(docs, toxicity.Model({}))):
+        assert sorted(r.doc_id or 0 for r in got.select("doc_id").collect()) == ids
+    found = sorted((r.doc_id or 0, r.n_words, r.n_base) for r in licenses.scan_licenses_of(docs).collect())
+    assert found == [(0, 0, 0), (0, 5, 2), (7, 1, 0), (7, 3, 1), (7, 3, 1), (big, 3, 1)]
+
+
+def test_equal_pages_and_other_records_are_archived_apart(spark, tmp_path):
+    page = b"HTTP/1.1 200 OK\r\nX-Page-Id: 4\r\nContent-Length: 4\r\n\r\nsame"
+    lines = [b"filedesc://x 0.0.0.0 20260101 text/plain 6\n1 0 x\n", *[b"http://x/ 1.2.3.4 20260102030405 text/html %d\n" % len(page) + page + b"\n"] * 2,
+             b"dns:x 1.2.3.4 20260102030405 text/dns 4\nsame\n"]
+    (tmp_path / "arc").mkdir()
+    for name in ("one.arc", "two.arc"):
+        (tmp_path / "arc" / name).write_bytes(b"".join(lines))
+    rows = archives.converted_pages(spark, str(tmp_path / "arc"), str(tmp_path / "warc")).collect()
+    assert sorted((r.record_type, r.page_id, r.refers_to, r.payload_bytes) for r in rows if r.page_id) == [
+        ("response", 4, None, 4), *[("revisit", 4, 4, 4)] * 3]
+    assert [(r.record_type, r.payload_bytes) for r in rows if not r.page_id] == [("resource", 4)] * 2
+    written = b"".join(gzip.decompress(f.read_bytes()) for f in (tmp_path / "warc").glob("*.gz"))
+    assert written.count(b"Content-Type: text/dns\r\n") == 2
+
+
+def test_prose_in_a_small_language_is_kept(spark):
+    # Made up: syllables without sense that stand for damaged text.
+    rng = random.Random(14)
+    broken = [" ".join("".join(rng.choice("xqzvkw") for _ in range(rng.randint(9, 20))) for _ in range(80)) for _ in range(2)]
+    small = [(i, t, "de", "web") for i, t in enumerate([*broken, prose(rng, 120)])]
+    for many in (0, 300):
+        rows = small + [(10 + i, prose(rng, 120), "en", f"s{i % 2}") for i in range(many)]
+        found = {r.doc_id: r.kept for r in quality.quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+        assert found[2] and all(kept for i, kept in found.items() if i >= 10)
