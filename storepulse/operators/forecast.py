@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from storepulse.functions import order_date
 from storepulse.operators.inventory import sold_lines
+from storepulse.session import computed_once
 
 DEFAULT_CUTOFF = "2026-06-17"
 
@@ -33,7 +34,7 @@ def demand_forecast(items: DataFrame, orders: DataFrame, cutoff: str | dt.date =
     """Forecast units per pair and day for ``horizon`` days from ``cutoff``,
     from sales before ``cutoff`` only, beside the actual units."""
     cut = F.lit(str(cutoff)).cast("date")
-    daily = daily_units(items, orders)
+    daily = computed_once(daily_units(items, orders))
     before = daily.where(F.col("day") < cut)
     pairs = (before.groupBy("store_id", "product_id").agg(F.sum("units").alias("_sold"))
              .where(F.col("_sold") >= 1).select("store_id", "product_id"))

@@ -16,18 +16,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storepulse.session import checkpoint_root
+from storepulse.session import computed_once
 
 _PID = "_sp_pid"
 _POS = "_sp_pos"
 
 
 def _keyed(df: DataFrame, order: Sequence[Column]) -> DataFrame:
-    checkpoint_root(df.sparkSession)
     keyed = (df.repartitionByRange(*order).sortWithinPartitions(*order)
              .withColumn(_PID, F.spark_partition_id())
              .withColumn(_POS, F.monotonically_increasing_id()))
-    return keyed.checkpoint(eager=True)
+    return computed_once(keyed)
 
 
 def _partition_offsets(keyed: DataFrame, weight: Column) -> DataFrame:

@@ -231,8 +231,9 @@ def store_health_rank(health: DataFrame) -> DataFrame:
     """Store health with ranks of the penalty, the breach rate and the
     mismatch: 1 + the number of stores with a strictly greater value."""
     from storepulse.operators.ids import rank_desc
+    from storepulse.session import computed_once
 
-    ranked = rank_desc(health, {"health_score_penalty": "penalty_rank",
+    ranked = rank_desc(computed_once(health), {"health_score_penalty": "penalty_rank",
                                 "breach_rate_pct": "breach_rank",
                                 "avg_mismatch_pct": "mismatch_rank"})
     return ranked.orderBy(F.col("penalty_rank").asc_nulls_last(), F.col("store_id").asc())

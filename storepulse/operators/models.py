@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from storepulse.functions import minutes_between
 from storepulse.operators.features import order_conditions, order_features
 from storepulse.operators.sla import store_hour_load
-from storepulse.session import checkpoint_root
+from storepulse.session import computed_once
 
 DEFAULT_CUTOFF = "2026-06-17"
 
@@ -44,8 +44,9 @@ def _pipeline(estimator, extra: list[str]) -> Pipeline:
 
 def _split(features: DataFrame, cutoff: str | dt.date) -> tuple[DataFrame, DataFrame]:
     at = F.lit(str(cutoff)).cast("date").cast("timestamp_ntz")
-    labelled = (features.where(F.col("actual_delivery_time").isNotNull())
-                .withColumn("store_key", F.col("store_id").cast("string")))
+    # Every step of a fit reads the rows again.
+    labelled = computed_once(features.where(F.col("actual_delivery_time").isNotNull())
+                             .withColumn("store_key", F.col("store_id").cast("string")))
     return labelled.where(F.col("order_time") < at), labelled.where(F.col("order_time") >= at)
 
 
@@ -88,7 +89,7 @@ def _within_store_fit(rows: DataFrame, x: list[str]) -> tuple[DataFrame, list[fl
     sums += [F.sum(c).alias(f"s_{c}") for c in x]
     sums += [F.sum(F.col(c) * F.col("y")).alias(f"sy_{c}") for c in x]
     sums += [F.sum(F.col(a) * F.col(b)).alias(f"s_{a}_{b}") for i, a in enumerate(x) for b in x[i:]]
-    per_store = rows.groupBy("store_id").agg(*sums)
+    per_store = computed_once(rows.groupBy("store_id").agg(*sums))
     # Within-store cross products: Σ x xᵀ − n x̄ x̄ᵀ and Σ x y − n x̄ ȳ, summed over stores.
     centred = [F.sum(F.col(f"s_{a}_{b}") - F.col(f"s_{a}") * F.col(f"s_{b}") / F.col("n")).alias(f"c_{a}_{b}")
                for i, a in enumerate(x) for b in x[i:]]
@@ -164,8 +165,7 @@ def quote_delivery_promises(orders: DataFrame, stores: DataFrame, flags: DataFra
                     *[(F.col("traffic_index") == i).cast("double").alias(c) for i, c in ((1, "is_medium"), (2, "is_high"), (3, "is_unknown"))],
                     F.col("rain").cast("double").alias("is_rain"), F.col("concurrent_orders").cast("double").alias("load"),
                     F.greatest(F.col("concurrent_orders") - 15, F.lit(0)).cast("double").alias("load_over_15")))
-    checkpoint_root(rows.sparkSession)
-    rows = rows.checkpoint()
+    rows = computed_once(rows)
     early = F.col("order_time") < at - F.make_dt_interval(days=F.lit(_MARGIN_DAYS))
     levels, beta = _within_store_fit(rows.where(early), _QUOTE_TERMS)
     usual = levels.agg(F.sum(F.col("level") * F.col("n")) / F.sum("n")).first()[0] or 0.0

@@ -460,3 +460,10 @@ def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
 
     t = _t(spark, root)
     return job(t.order_items, t.delivery_orders)
+
+
+def daily_restock_decisions(spark: SparkSession, root: str) -> DataFrame:
+    from storepulse.operators.restocking import daily_restock_decisions as job
+
+    t = _t(spark, root)
+    return job(t.order_items, t.delivery_orders, t.products)

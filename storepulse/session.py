@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and shuffle
 # sizes at runtime and splits skewed partitions.
@@ -68,6 +68,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """``df`` stored in the shared checkpoint folder: worked out once, however often it is read,
+    and not again when an executor is lost."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared checkpoint folder for one run."""
     return os.path.join(checkpoint_root(spark), "storepulse", f"{purpose}-{uuid.uuid4().hex}")
