@@ -25,7 +25,11 @@ def _source_rows(spark: SparkSession, csv_root: str, table: str) -> DataFrame:
     for t, column in MONEY_COLUMNS:
         if t == table:
             rows = rows.withColumn(column, F.col(column).cast(T.DecimalType(38, 10)))
-    return current_orders(rows) if table == "delivery_orders" else rows.distinct()
+    if table == "delivery_orders":
+        return current_orders(rows)
+    if table == "order_items":  # equal lines and the order that they name meet in one shuffle
+        rows = rows.repartition("order_id")
+    return rows.distinct()
 
 
 def store_valid_rows(spark: SparkSession, csv_root: str, out_root: str) -> None:

@@ -6,7 +6,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from storepulse.operators.inventory import demand_totals
 from storepulse.plans import jobs
+from storepulse.sources import Tables
 from storepulse.sources.folders import write_in_place_of
 from storepulse.sources.jdbc import read_jdbc_count, write_jdbc
 
@@ -23,11 +25,19 @@ REPORTS = {
 
 def ops_reports_refresh(spark: SparkSession, root: str, out_root: str) -> DataFrame:
     """Recompute every report over the tables under ``root`` and store each as ``out_root/<report>``, in place of
-    its earlier content. Files and the rows within them follow the report's order (see :func:`read_report`)."""
+    its earlier content. Files and the rows within them follow the report's order (see :func:`read_report`).
+
+    Three reports need the units sold per store and product. Spark keeps them while the reports are made, so order lines
+    meet their orders once."""
+    t = Tables(spark, root)
+    sold = demand_totals(t.order_items, t.delivery_orders).persist()
     written = []
-    for name, job in REPORTS.items():
-        write_in_place_of(spark, os.path.join(out_root, name), job(spark, root).write.parquet)
-        written.append((name, read_report(spark, out_root, name).count()))
+    try:
+        for name, job in REPORTS.items():
+            write_in_place_of(spark, os.path.join(out_root, name), job(spark, root).write.parquet)
+            written.append((name, read_report(spark, out_root, name).count()))
+    finally:
+        sold.unpersist()
     return spark.createDataFrame(written, "report string, rows_written bigint")
 
 
