@@ -18,12 +18,15 @@ from storepulse.llm.common import table
 
 CHUNK = 32_768      # characters of a long document that are encoded at once
 OVERLAP = 256       # characters that neighbouring chunks share at first
-REMEMBERED = 600_000   # pieces or words that a worker looks up instead of encoding them again
+REMEMBERED = 600_000   # pieces that a worker looks up instead of encoding them again
+WORDS_REMEMBERED = 1_200_000   # the same for words, some 300 MB
 _PIECE = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
 _ODD_SPACE = re.compile(r"[^\S \n]|[\x1c-\x1f\x85᠎​﻿]")
 
-_ODD_CASE = re.compile("[ΣİẞȺȾ]|<\\|")   # lower case depends on the place or length, or a special token may follow
-_STOP = re.compile(r"(?<=[a-zß-öø-ÿ])([.,]+)(?=\s|$)")
+# Strings in a text that words cannot be told apart with: odd spaces, letters whose lower case depends on
+# the place or changes the length, and what may start a special token. Searched one by one, which is faster than a pattern.
+_ODD = [*filter(_ODD_SPACE.match, map(chr, range(0x10000))), "Σ", "İ", "ẞ", "Ⱥ", "Ⱦ", "<|"]
+_STOP = re.compile(r"[.,](?<=[a-zß-öø-ÿ].)[.,]*(?=\s|$)")   # begins with the stop, which is searched for faster
 
 
 def tokenizer(path: str):
@@ -123,25 +126,52 @@ def counted(docs: DataFrame, path: str, chunk: int = CHUNK, overlap: int = OVERL
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(count, "doc_id long, n_bytes long, n_tokens long")
 
 
+def _last_of_words(encoder) -> np.ndarray | None:
+    """For each id, whether its token ends a word; None for vocabularies that do not mark this for every byte."""
+    from tokenizers.pre_tokenizers import ByteLevel
+
+    end, vocabulary = getattr(encoder.model, "end_of_word_suffix", None), encoder.get_vocab()
+    if not end or any(c + end not in vocabulary for c in ByteLevel.alphabet()):
+        return None
+    last = np.zeros(max(vocabulary.values()) + 1, bool)
+    last[[i for token, i in vocabulary.items() if token.endswith(end)]] = True
+    return last
+
+
+def _ids_of_words(encoder, last: np.ndarray | None, words: list[str]) -> Iterator[tuple[str, bytes]]:
+    """Words with their ids. Those of letters alone are encoded as one text, which takes half the
+    time, and told apart by the tokens that end a word."""
+    plain = [w for w in words if w.isalpha()] if last is not None else []
+    if plain:
+        ids = np.array(encoder.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, "<u4")
+        ends = (4 * np.flatnonzero(last[ids]) + 4).tolist()
+        if len(ends) == len(plain):
+            yield from zip(plain, map(ids.tobytes().__getitem__, map(slice, [0, *ends], ends)))
+            words = [w for w in words if not w.isalpha()]
+    for w, e in zip(words, encoder.encode_batch_fast(words, add_special_tokens=False)):
+        yield w, struct.pack(f"<{len(e)}I", *e.ids)
+
+
 @lru_cache(maxsize=2)
 def word_ids(path: str) -> Callable[[str], bytes]:
     """A function giving a text's ids as little-endian 4-byte numbers, for vocabularies that lower-case
-    and drop white space: words are then encoded alone, and those that came before are looked up.
+    and drop white space: words are then encoded apart from their text, and those that came before are looked up.
     A worker keeps it for all its tasks."""
     encoder, seen = tokenizer(path), {}
+    last = _last_of_words(encoder)
 
     def encode(text: str) -> bytes:
-        if _ODD_SPACE.search(text) or not is_normalized("NFC", text) or _ODD_CASE.search(text):
+        if any(map(text.__contains__, _ODD)) or not is_normalized("NFC", text):
             return np.array(encoder.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        words = _STOP.sub(r" \1", text.lower()).split()   # letters and stops are never merged
-        new = [w for w in set(words) if w not in seen]
-        if new:
-            if len(seen) > REMEMBERED:
+        words = _STOP.sub(r" \g<0>", text.lower()).split()   # letters and stops are never merged
+        found = [*map(seen.get, words)]
+        if None in found:
+            if len(seen) > WORDS_REMEMBERED:
                 seen.clear()
-                new = list(set(words))
-            seen.update((w, struct.pack(f"<{len(e)}I", *e.ids))
-                        for w, e in zip(new, encoder.encode_batch_fast(new, add_special_tokens=False)))
-        return b"".join(map(seen.__getitem__, words))
+            new = dict(_ids_of_words(encoder, last, list({w for w, ids in zip(words, found) if ids is None})))
+            seen.update(new)
+            found = [new[w] if ids is None else ids for w, ids in zip(words, found)]
+        return b"".join(found)
 
     return encode
 

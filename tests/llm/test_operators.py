@@ -179,6 +179,24 @@ def test_chat_round_trip_and_rewriting_templates(spark):
     assert (got[1].loss_chars, got[2].n_turns, got[2].loss_sha256) == (1, 2, hashlib.sha256("é".encode()).hexdigest())
 
 
+def test_words_are_encoded_together():
+    """A text of new words takes one encoding for those of letters and one for the rest, and has the ids of the whole text."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder, asked = tokens.tokenizer(path), []
+
+    class Watched:
+        def encode_batch_fast(self, texts, **options):
+            asked.append(len(texts))
+            return encoder.encode_batch_fast(texts, **options)
+
+    words = "ordinary überaus 日本語 qzxv don't a1b2 end. ### ñandú".split()   # made up for the test
+    got = dict(tokens._ids_of_words(Watched(), tokens._last_of_words(encoder), words))
+    assert asked == [1, 4]
+    assert got == {w: np.array(encoder.encode(w, add_special_tokens=False).ids, "<u4").tobytes() for w in words}
+    text = " ".join(words)
+    assert tokens.word_ids(path)(text) == np.array(encoder.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
 def test_packing_is_gapless_and_near_the_bound(spark):
     path, rng = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), random.Random(2)
     texts = [None, "", "It's 1st é ΑΣ Σ", "a b", *(prose(rng, rng.randint(1, 150)) for _ in range(300))]
