@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storepulse.llm.common import stored, table
+from storepulse.llm.common import in_small_batches, stored, table
 from storepulse.llm.components import components
 
 COORDINATES = 64   # of a signature
@@ -47,7 +47,7 @@ def _signatures(docs: DataFrame, width: int) -> DataFrame:
             yield pa.record_batch([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(same, pa.string()),
                                    pa.array(signatures, pa.list_(pa.int32()))], ["doc_id", "n_shingles", "same", "sig"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+    return in_small_batches(docs).select(F.col("doc_id").cast("long"), "text").mapInArrow(
         sign, "doc_id long, n_shingles long, same string, sig array<int>")
 
 
@@ -65,7 +65,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int, width: int) -> D
                 keep.append(100 * common >= percent * (len(left) + len(right) - common))
             yield batch.loc[keep, ["a", "b"]]
 
-    texts = docs.select("doc_id", "text")
+    texts = in_small_batches(docs).select("doc_id", "text")
     return (pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
             .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
             .mapInPandas(confirm, "a long, b long"))
@@ -116,7 +116,7 @@ def _rarest(sets: DataFrame, docs: DataFrame, percent: int, width: int) -> DataF
             yield pd.DataFrame({"doc_id": batch.doc_id, "s": [shingles(t, width).view(np.int64) for t in batch.text]})
 
     left = _open_posts(sets).select("doc_id").distinct()
-    found = stored(docs.select("doc_id", "text").join(left, "doc_id", "left_semi").mapInPandas(cut, "doc_id long, s array<long>")
+    found = stored(in_small_batches(docs).select("doc_id", "text").join(left, "doc_id", "left_semi").mapInPandas(cut, "doc_id long, s array<long>")
                    .select("doc_id", F.size("s").alias("n"), F.explode("s").alias("s")), "shingles")
     often = found.groupBy("s").agg(F.count("*").alias("docs"))
     rarity = Window.partitionBy("doc_id").orderBy("docs", "s")

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm.common import stored, table
+from storepulse.llm.common import in_small_batches, stored, table
 from storepulse.llm.tokens import word_ids
 
 LENGTH = 4096
@@ -41,7 +41,7 @@ def pieces(docs: DataFrame, path: str, length: int = LENGTH, separator: int = SE
                                    pa.array([length * k for k in piece], pa.int64()), pa.array([len(p) // 4 for p in parts], pa.int64()),
                                    pa.array(parts, pa.binary())], ["doc_id", "piece", "start", "length", "ids"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+    return in_small_batches(docs).select(F.col("doc_id").cast("long"), "text").mapInArrow(
         cut, "doc_id long, piece int, start long, length long, ids binary")
 
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm.common import stored, table
+from storepulse.llm.common import in_small_batches, stored, table
 
 LABELLED = 20_000     # labelled documents that the model is fitted on, at most
 PRIOR = 0.01          # weight of the Dirichlet prior: this share of all labelled documents, as they are
@@ -120,7 +120,7 @@ def fitted(labelled: DataFrame) -> Model:
             yield pa.record_batch([pa.array([n for n, _ in found], pa.int64()), pa.array([[s for s, _, _ in p] for _, p in found], pa.list_(pa.float64())),
                                    batch.column("toxic").cast(pa.int64())], ["words", "scores", "toxic"])
 
-    seen = sample.mapInArrow(lengths, "words long, scores array<double>, toxic long").where("words > 0").toPandas()
+    seen = in_small_batches(sample).mapInArrow(lengths, "words long, scores array<double>, toxic long").where("words > 0").toPandas()
     toxic, n = (seen.toxic == 1).to_numpy(), seen.words.to_numpy(float)
     model.rate, model.often = passage_law(n[~toxic], np.array([max(s, default=0.0) for s in seen.scores[~toxic]]))
     tails = [model.tails(np.asarray(s, float), words) for s, words in zip(seen.scores, n)]
@@ -152,7 +152,7 @@ def toxic_passages(docs: DataFrame, model: Model) -> DataFrame:
                                   ["doc_id", "evidence", "score", "passages"])
 
     kept = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
+    return in_small_batches(docs).select("doc_id", "text").mapInArrow(
         score, f"doc_id {kept}, evidence double, score double, passages array<struct<score:double,first:int,last:int>>")
 
 
@@ -163,7 +163,7 @@ def without_toxic(docs: DataFrame, model: Model) -> DataFrame:
             x = np.array([evidence(t, model)[0] for t in batch.column("text").to_pylist()])
             yield batch.filter(pa.array(model.score(x) < CUT))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return in_small_batches(docs).mapInArrow(keep, docs.schema)
 
 
 def training_rows(docs: DataFrame, labels: DataFrame, limit: int = LABELLED) -> DataFrame:

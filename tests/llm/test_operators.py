@@ -10,11 +10,13 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from storepulse.llm import archives, chat, embedding_links, licenses, mixing, near_duplicates, packing, quality, tokens, toxicity
+from storepulse.llm.common import BATCH_LIMIT
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, size long, n long"
 VOCABULARY = [a + b for a in "bcdfghklm" for b in ("a", "en", "ist", "or", "ü")]
@@ -396,3 +398,25 @@ def test_prose_in_a_small_language_is_kept(spark):
         rows = small + [(10 + i, prose(rng, 120), "en", f"s{i % 2}") for i in range(many)]
         found = {r.doc_id: r.kept for r in quality.quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
         assert found[2] and all(kept for i, kept in found.items() if i >= 10)
+
+
+@pytest.mark.parametrize("operator", [
+    lambda docs: toxicity.without_toxic(docs, toxicity.Model({})),
+    lambda docs: toxicity.toxic_passages(docs, toxicity.Model({})),
+    lambda docs: packing.pieces(docs, "vocabulary.json"),
+    lambda docs: near_duplicates._signatures(docs, 5),
+])
+def test_texts_reach_python_workers_a_few_megabytes_at_a_time(spark, operator):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch([pa.array([batch.nbytes])], ["n"])
+
+    session = spark.newSession()
+    docs = session.range(0, 3000, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 1000).alias("text"))
+    operator(docs)
+    found = [r.n for r in docs.mapInArrow(sizes, "n long").collect()]
+    assert sum(found) > 15_000_000 and max(found) < 5_000_000
+
+    session.conf.set(BATCH_LIMIT, "1m")
+    operator(docs)
+    assert session.conf.get(BATCH_LIMIT) == "1m"
